@@ -15,12 +15,15 @@ from ledgerlens.operators import count_by, last_per_key, top_k
 from ledgerlens.sources import read_table
 
 
-def not_header(name: Column = F.col("name")) -> Column:
+def not_header(name: Column | None = None) -> Column:
     """False for a stray header line (name 'name' in any case); NULL names are kept."""
+    name = F.col("name") if name is None else name
     return ~F.coalesce(F.lower(name) == F.lit("name"), F.lit(False))
 
 
-def known_country(country: Column = F.col("country")) -> Column:
+def known_country(country: Column | None = None) -> Column:
+    """Country neither NULL nor ''."""
+    country = F.col("country") if country is None else country
     return country.isNotNull() & (country != F.lit(""))
 
 

@@ -40,7 +40,7 @@ from ledgerlens.functions import (
 )
 from ledgerlens.operators import rank_within, top_k, top_k_per_group
 from ledgerlens.sources import read_table
-from ledgerlens.session import shared_dir
+from ledgerlens.session import scratch_path, shared_dir
 
 # Months of the holiday season report: January, November and December.
 SEASON_MONTHS = (1, 11, 12)
@@ -632,3 +632,80 @@ def approx_distinct_customers_by_month_job(spark: SparkSession, data_dir: str) -
 def retail_report_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)  # the base is checkpointed into the shared folder
     return retail_report_suite(_tx(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Consolidation of exports
+# ---------------------------------------------------------------------------------------------
+
+# Spaced headers of raw exports and their clean names.
+CLEAN_HEADERS = {
+    "Product Code": "ProductCode",
+    "Sub Category": "SubCategory",
+    "Actual Price": "ActualPrice",
+    "Margin percentage": "Marginpercentage",
+    "Discount percentage": "Discountpercentage",
+    "Transaction Amount": "TransactionAmount",
+    "Invoice Date": "InvoiceDate",
+    "Invoice Number": "InvoiceNumber",
+}
+
+TX_SCHEMA = ("ProductCode STRING, Description STRING, Brand STRING, Category STRING, "
+             "SubCategory STRING, ActualPrice DOUBLE, Marginpercentage INT, "
+             "Discountpercentage INT, Quantity INT, TransactionAmount DOUBLE, "
+             "InvoiceDate TIMESTAMP, Mode STRING, InvoiceNumber BIGINT, CustomerId STRING, "
+             "Country STRING")
+
+EXPORT_CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
+                      "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                      "multiLine": "true"}
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Rename spaced export headers such as 'Product Code' to 'ProductCode'."""
+    present = {k: v for k, v in CLEAN_HEADERS.items() if k in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def consolidate_transactions(exports: list[DataFrame], out: str,
+                             single_file: bool = False) -> None:
+    """Union exports by position, clean their headers and write one headered CSV dataset
+    ordered by InvoiceDate (NULL first).
+
+    The global sort range-partitions the rows, so part files follow each other in date order
+    and are written in parallel; ``single_file`` instead funnels all rows through one task and
+    suits only small exports.
+    """
+    merged = reduce_union([normalize_headers(e) for e in exports])
+    ordered = merged.orderBy(F.col("InvoiceDate").asc_nulls_first())
+    if single_file:
+        ordered = merged.repartition(1).sortWithinPartitions(F.col("InvoiceDate").asc_nulls_first())
+    ordered.write.mode("errorifexists").options(**EXPORT_CSV_OPTIONS).csv(out)
+
+
+def reduce_union(frames: list[DataFrame]) -> DataFrame:
+    """Positional union that keeps duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.union(f)
+    return out
+
+
+def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
+    """Read a consolidated export back with the transaction schema."""
+    return spark.read.schema(TX_SCHEMA).options(**EXPORT_CSV_OPTIONS).csv(path)
+
+
+def consolidate_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "consolidated")
+    consolidate_transactions([_tx(spark, data_dir)], out)
+    return read_consolidated(spark, out)
+
+
+CONSOLIDATE_TRANSACTIONS_SQL = """
+SELECT ProductCode, Description, Brand, Category, SubCategory, ActualPrice, Marginpercentage,
+       Discountpercentage, Quantity, TransactionAmount, InvoiceDate, Mode, InvoiceNumber,
+       CustomerId, Country
+FROM retail_tx
+"""
