@@ -112,3 +112,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             break
     total = x.select(F.sum("x")).scalar()
     return x.select("id", (F.col("x") / total).alias("rank"))
+
+
+def graph_triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges with the attributes of both endpoints (``src_*`` and ``dst_*`` columns).
+
+    Two left equi-joins on the vertex id; an endpoint missing from ``vertices`` keeps NULL
+    attributes. Columns: the edge columns, then src_<attr>..., dst_<attr>....
+    """
+    attrs = [c for c in vertices.columns if c != "id"]
+    src = vertices.select(F.col("id").alias("_s"), *[F.col(a).alias(f"src_{a}") for a in attrs])
+    dst = vertices.select(F.col("id").alias("_d"), *[F.col(a).alias(f"dst_{a}") for a in attrs])
+    out = (edges.join(src, edges["src"] == src["_s"], "left")
+                .join(dst, edges["dst"] == dst["_d"], "left"))
+    return out.drop("_s", "_d")

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Options shared by the table definition and by reads of its files.
-# Blanks around values are data, so they are neither trimmed on write nor on read.
+# Blanks around values are data, so they are neither trimmed on write nor on read. NULL is
+# written as \N (the usual text-table marker), so an empty text stays distinct from NULL.
 CSV_OPTIONS = {"sep": ",", "header": "false", "quote": '"', "escape": '"', "multiLine": "true",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "nullValue": "\\N"}
 
 
 def create_delimited_table(spark: SparkSession, name: str, columns_ddl: str,

@@ -93,7 +93,7 @@ def test_split_is_repeatable_and_near_80_20(spark):
 
 def test_feature_vectors_match_brute_force(spark, sf001):
     d = spark.read.parquet(f"{sf001}/diamond_prices.parquet")
-    got = {r.index: r.features for r in diamonds.diamond_feature_vectors(d).collect()}
+    got = {r["index"]: r.features for r in diamonds.diamond_feature_vectors(d).collect()}
     pdf = d.toPandas()
     blocks = []
     for c in diamonds.CATEGORIES:
