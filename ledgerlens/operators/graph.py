@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              steps_per_check: int = 10, max_iter: int = 2000) -> DataFrame:
     """Stationary random-surfer rank with uniform teleport and dangling mass spread evenly.
 
