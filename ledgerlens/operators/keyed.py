@@ -24,3 +24,17 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFram
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per group; NULL keys form their own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def keep_rows(df: DataFrame, predicate) -> DataFrame:
+    """Rows of ``df`` where ``predicate`` holds, evaluated once per row.
+
+    A plain ``where`` over columns computed by an expensive projection (CSV parsing, splits,
+    regexes) is pushed below that projection with every column reference replaced by its
+    defining expression, so the parse runs once per reference. Wrapping each row in a
+    one-element array filtered by the predicate and unnesting it with ``inline`` keeps the
+    projection, and so the parse, single.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns], predicate.alias("_keep"))
+    kept = df.select(F.inline(F.filter(F.array(row), lambda r: r["_keep"])))
+    return kept.drop("_keep")

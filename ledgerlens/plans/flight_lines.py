@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import field_at, is_integer_text, positional_fields
+from ledgerlens.operators import keep_rows
 from ledgerlens.plans.flights import airline_lookup_clean, name_airlines
 from ledgerlens.sources import read_table
 from ledgerlens.sources.text import read_key_value_text, write_key_value_text
@@ -51,7 +52,7 @@ def flight_lines_parse(lines: DataFrame) -> DataFrame:
     keep = (F.size(f) >= 11) & _int_value(year).isNotNull() & _int_value(month).isNotNull()
     for m in measures:
         keep = keep & _countable(m)
-    return _fields(lines).where(keep).select(
+    return keep_rows(_fields(lines), keep).select(
         _int_value(year).alias("year"), _int_value(month).alias("month"),
         field_at(f, 2).alias("airline"), _int_value(measures[0]).alias("delay"),
         _int_value(measures[1]).alias("diverted"), _int_value(measures[2]).alias("cancelled"))
@@ -61,8 +62,8 @@ def _measure_lines(lines: DataFrame, index: int) -> DataFrame:
     """Fields plus the measure at ``index`` (blank counts 0) for lines where it is countable."""
     f = F.col("f")
     m = field_at(f, index)
-    return (_fields(lines).where(_countable(m))
-                          .select("f", F.coalesce(_int_value(m), F.lit(0)).alias("m")))
+    return keep_rows(_fields(lines), _countable(m)).select(
+        "f", F.coalesce(_int_value(m), F.lit(0)).alias("m"))
 
 
 def cancellations_by_period(lines: DataFrame) -> DataFrame:

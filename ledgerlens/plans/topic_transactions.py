@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import keep_rows
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import read_table
 from ledgerlens.streaming.messages import SALES_COLUMNS, typed_transactions
@@ -18,8 +19,10 @@ def transactions_from_topic(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     a streaming DataFrame of messages (stateless).
     """
     typed = typed_transactions(messages)
-    valid = typed.where(F.col("valid")).select("partition", "offset", *SALES_COLUMNS)
-    quarantine = typed.where(~F.col("valid")).select("partition", "offset", "value")
+    valid = keep_rows(typed.select("partition", "offset", *SALES_COLUMNS, "valid"),
+                      F.col("valid")).drop("valid")
+    quarantine = keep_rows(typed.select("partition", "offset", "value", "valid"),
+                           ~F.col("valid")).drop("valid")
     return valid, quarantine
 
 

@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import top_k_per_group
+from ledgerlens.operators import keep_rows, top_k_per_group
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import read_table
 from ledgerlens.streaming import messages as M
@@ -46,7 +46,7 @@ def valid_lines(messages: DataFrame, required: Column | None = None) -> DataFram
     cond = M.is_sales_line()
     if required is not None:
         cond = cond & required
-    return df.where(cond)
+    return keep_rows(df, cond)
 
 
 def windowed(messages: DataFrame, measure: str, key_index: int | None = None,
