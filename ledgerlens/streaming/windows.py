@@ -7,12 +7,13 @@ checkpoints its offsets and window state, so a restarted query resumes where it
 
 Output modes:
 
-* ``complete`` (default) for bounded replays of a recorded topic: the whole result is
-  rewritten each trigger, so the sink holds every window once and no message is ever dropped
+* ``complete`` (default) for bounded replays of a recorded topic: each trigger writes the
+  whole result, and the latest trigger's result holds every window once and no message is ever dropped
   as late. State grows with the number of windows, so it is meant for bounded input.
 * ``append`` for endless topics: with a watermark of ``lateness`` a window is emitted once,
-  whole, when the watermark passes its end; its state is then dropped. Each trigger writes its
-  own ``batch_id=<n>`` folder with overwrite, so a replayed trigger rewrites, never duplicates.
+  whole, when the watermark passes its end; its state is then dropped.
+
+Each trigger writes its own ``batch_id=<n>`` folder; a replayed trigger finds it and skips it.
 
 Rankings (top or bottom n per window) are applied to each emitted batch of whole windows, as
 streaming aggregates cannot be ranked inside the stream.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,20 +92,31 @@ def ranked(n: int, key_name: str, measure: str, ascending: bool) -> Callable[[Da
     return apply
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` completed (its success marker exists)."""
+    try:
+        spark.read.format("binaryFile").load(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def run_to_sink(result: DataFrame, sink: str, checkpoint: str, output_mode: str = "complete",
                 transform: Callable[[DataFrame], DataFrame] | None = None,
                 available_now: bool = True):
-    """Start the streaming query writing each trigger's output to ``sink`` via foreachBatch.
+    """Start the streaming query writing each trigger's output via foreachBatch.
 
-    With ``available_now`` the query processes what the topic holds and stops (waited for
-    here); otherwise the running query is returned.
+    Every trigger writes a new folder ``sink/batch_id=<n>``; nothing is deleted. A trigger
+    replayed after a failure finds its folder already committed (success marker present) and
+    skips it; a folder left uncommitted by a failed attempt is written again. With ``available_now`` the query processes what the topic holds and stops
+    (waited for here); otherwise the running query is returned.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        if output_mode == "complete":
-            out.write.mode("overwrite").parquet(sink)
-        else:
-            out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        target = f"{sink}/batch_id={batch_id}"
+        if _committed(out.sparkSession, target):
+            return
+        out.write.mode("append").parquet(target)
 
     writer = (result.writeStream.outputMode(output_mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -118,18 +131,19 @@ def read_sink(spark: SparkSession, sink: str, schema: str, output_mode: str = "c
               key: list[str] | None = None) -> DataFrame:
     """Read a sink written by ``run_to_sink``.
 
-    ``complete`` sinks hold the latest full result; ``update`` sinks hold one folder per
-    trigger, of which the latest row per ``key`` is current; ``append`` sinks hold every
-    emitted window once.
+    ``complete`` sinks: the latest trigger's folder holds the whole result. ``update`` sinks:
+    the latest row per ``key`` across triggers is current. ``append`` sinks: every emitted
+    window once, over all triggers.
     """
-    if output_mode == "complete":
-        return spark.read.schema(schema).parquet(sink)
-    df = spark.read.parquet(sink)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    df = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(sink)
+    if output_mode == "complete":
+        latest = df.select(F.max("batch_id")).scalar()
+        return df.where(F.col("batch_id") == latest).select(*cols)
     if output_mode == "update":
         others = [c for c in cols if c not in key]
-        latest = F.max_by(F.struct(*others), F.col("batch_id")).alias("_l")
-        return df.groupBy(*key).agg(latest).select(*key, *[F.col(f"_l.{c}").alias(c)
+        newest = F.max_by(F.struct(*others), F.col("batch_id")).alias("_l")
+        return df.groupBy(*key).agg(newest).select(*key, *[F.col(f"_l.{c}").alias(c)
                                                             for c in others])
     return df.select(*cols)
 
