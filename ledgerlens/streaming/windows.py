@@ -312,7 +312,7 @@ def stream_event_time_revenue_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL over the recorded topic table
+# Expected-result SQL over the recorded topic table, for DuckDB
 # ---------------------------------------------------------------------------------------------
 
 _VALID = """
