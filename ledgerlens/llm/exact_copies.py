@@ -101,16 +101,15 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                            f"doc_id long, {PRINT_COLUMNS}")
 
 
-def false_matches(docs: DataFrame, prints: DataFrame, text_col: str = "text",
+def false_matches(docs: DataFrame, text_col: str = "text",
                   chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Fingerprints that different texts share, found by comparing the texts chunk by chunk."""
-    shared = prints.groupBy("fingerprint", "n_bytes").count().where("count > 1").drop("count")
     chunks = docs.select(utf8(text_col).alias("t")).mapInArrow(
         lambda b: chunk_batches(b, chunk_bytes),
         "fingerprint long, n_bytes long, chunk_no int, chunk binary")
-    spread = (chunks.join(shared, ["fingerprint", "n_bytes"], "left_semi")
-              .groupBy("fingerprint", "n_bytes", "chunk_no")
-              .agg(F.min("chunk").alias("least"), F.max("chunk").alias("most")))
+    # Copies meet in the map tasks, before the shuffle, so a large group is never gathered.
+    spread = chunks.groupBy("fingerprint", "n_bytes", "chunk_no").agg(
+        F.min("chunk").alias("least"), F.max("chunk").alias("most"))
     return spread.where("least <> most").select("fingerprint", "n_bytes").distinct()
 
 
@@ -125,7 +124,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     prints = written(fingerprints(docs, id_col, text_col, chunk_bytes)
                      .withColumn("row_no", F.monotonically_increasing_id()), "fingerprints")
-    false = written(false_matches(docs, prints, text_col, chunk_bytes), "false-matches")
+    false = written(false_matches(docs, text_col, chunk_bytes), "false-matches")
     # Only texts that share a fingerprint by chance need their digest to tell them apart.
     keyed = (prints.join(false.withColumn("apart", F.lit(True)), ["fingerprint", "n_bytes"], "left")
              .withColumn("content", F.when(F.col("apart"), F.col("text_sha256")).otherwise("")))
