@@ -131,10 +131,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     key = ["fingerprint", "n_bytes", "content"]
     first = F.min(F.struct((-F.col("n_chars")).alias("size"), F.col("doc_id").isNull().alias("no_id"),
                            "doc_id", "row_no"))
-    groups = keyed.groupBy(key).agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
-    return keyed.join(groups, key).select(
-        "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
-        (F.col("row_no") == F.col("first.row_no")).alias("kept"), "text_sha256")
+    groups = written(keyed.groupBy(key).agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+                     .where("group_size > 1"), "copied-texts")
+    alone = F.col("first").isNull()
+    return keyed.join(groups, key, "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (alone | (F.col("row_no") == F.col("first.row_no"))).alias("kept"), "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
