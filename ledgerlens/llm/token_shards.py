@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +28,8 @@ from ledgerlens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 SHARD_SLOTS = 4096
+#: Bytes of common token sequences that help to compress single sequences on their way.
+DICTIONARY_BYTES = 110_000
 ROUNDS = 6
 
 
@@ -58,13 +59,30 @@ def permute(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def sequence_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[pa.RecordBatch]:
+def compression_dictionary(texts: DataFrame, ranks: bytes) -> bytes:
+    """Tokens of a few short texts. They only make the compressed sequences smaller."""
+    few = texts.where("length(t) between 1000 and 65536").limit(64).collect()
+    return b"".join(np.array(encode(row.t, ranks), np.uint16).tobytes() for row in few)[:DICTIONARY_BYTES]
+
+
+def zstd(dictionary: bytes, pack: bool):
+    import zstandard
+
+    known = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
+    if pack:
+        return zstandard.ZstdCompressor(level=6, dict_data=known).compress
+    return zstandard.ZstdDecompressor(dict_data=known).decompress
+
+
+def sequence_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int,
+                     dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """The partition's token stream in compressed sequences; the last one is filled up."""
+    compress = zstd(dictionary, pack=True)
     stop_id, part = end_of_text(ranks), TaskContext.get().partitionId()
     rest, place = np.empty(0, np.uint16), 0
 
     def rows(tokens: np.ndarray) -> pa.RecordBatch:
-        cut = [zlib.compress(t.tobytes(), 6) for t in tokens.reshape(-1, length)]
+        cut = [compress(t.tobytes()) for t in tokens.reshape(-1, length)]
         return pa.RecordBatch.from_arrays(
             [pa.array([part] * len(cut), pa.int32()), pa.array(range(place, place + len(cut)), pa.int64()),
              pa.array(cut, pa.binary())], ["part", "place", "tokens"])
@@ -86,13 +104,15 @@ def sequence_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, length: in
         yield rows(np.concatenate([rest, fill]))
 
 
-def write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_slots: int) -> Iterator[pa.RecordBatch]:
+def write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_slots: int,
+                 dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """Write the shards of one partition, whose rows come by slot; returns a row per shard.
 
     A shard is written under a name of its own and renamed when it is complete, so a repeated or
     speculative task replaces it with the same bytes and a lost one leaves no half shard.
     """
     files, root = pafs.FileSystem.from_uri(folder)
+    decompress = zstd(dictionary, pack=False)
     shard, out, name, count, digest = -1, None, "", 0, None
 
     def closed() -> pa.RecordBatch:
@@ -110,7 +130,7 @@ def write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_slots: in
                 shard, count, digest = slot // shard_slots, 0, hashlib.sha256()
                 name = f"{root}/.writing-{shard:08d}-{uuid.uuid4().hex}"
                 out = files.open_output_stream(name)
-            data = zlib.decompress(tokens)
+            data = decompress(tokens)
             out.write(data)
             digest.update(data)
             count += 1
@@ -130,7 +150,8 @@ def write_token_shards(docs: DataFrame, folder: str, key: str = "epoch-0", text_
     """
     ranks = read_ranks(rank_file)
     texts = docs.select(utf8(text_col).alias("t"))
-    sequences = written(texts.mapInArrow(lambda b: sequence_batches(b, ranks, length),
+    dictionary = compression_dictionary(texts, ranks)
+    sequences = written(texts.mapInArrow(lambda b: sequence_batches(b, ranks, length, dictionary),
                                          "part int, place long, tokens binary"), "token-sequences")
     # One row per input partition: where its sequences start in the numbering of all.
     parts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
@@ -149,7 +170,7 @@ def write_token_shards(docs: DataFrame, folder: str, key: str = "epoch-0", text_
     placed = (sequences.join(starts, "part").select(slot_of(F.col("start") + F.col("place")).alias("slot"), "tokens")
               .withColumn("shard", F.floor(F.col("slot") / shard_slots)))
     return written(placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot").select("slot", "tokens")
-                   .mapInArrow(lambda b: write_shards(b, folder, shard_slots),
+                   .mapInArrow(lambda b: write_shards(b, folder, shard_slots, dictionary),
                                "shard long, file string, n_sequences long, sha256 string"), "shard-list")
 
 
