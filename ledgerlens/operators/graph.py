@@ -52,27 +52,32 @@ def bfs_hops(edges: DataFrame, source: str, max_hops: int | None = None) -> Data
 def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected connected components labelled by their smallest vertex id.
 
-    Min-label propagation: each vertex takes the smallest label among itself and its
-    neighbours until no label changes (at most diameter + 1 rounds).
+    Alternates two steps until the edges stay the same: every vertex first links its larger
+    neighbours to the smallest vertex it knows (large star), then its smaller ones and itself
+    (small star). Components shrink to stars around their smallest vertex in a number of rounds
+    that grows with the logarithm of their size, not with the length of their paths.
     Columns: id, component.
     """
     e = distinct_edges(edges)
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-            .distinct().checkpoint()
-    labels = vertices_of(e).select("id", F.col("id").alias("component")).checkpoint()
+    vertices = vertices_of(e)
+    stars = e.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
+             .distinct().checkpoint()
+    state = None
     while True:
-        offers = (both.join(labels, both["src"] == labels["id"])
-                      .select(both["dst"].alias("id"), labels["component"].alias("offer")))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "id", "left")
-                         .select("id", F.least("component", F.coalesce("offer", "component"))
-                                  .alias("component"),
-                                 (F.col("offer") < F.col("component")).alias("changed"))
-                         .checkpoint())
-        changed = updated.where(F.col("changed")).limit(1).count() > 0
-        labels = updated.select("id", "component")
-        if not changed:
-            return labels
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+        large = (both.where("dst > src").join(least, "src")
+                 .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
+        least = large.groupBy("src").agg(F.min("dst").alias("least"))
+        small = (large.join(least, "src").where("dst <> least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+                 .unionByName(least.select("src", F.col("least").alias("dst"))))
+        stars = small.distinct().checkpoint()
+        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == state:
+            break
+        state = now
+    return vertices.join(stars.withColumnRenamed("src", "id"), "id", "left").select(
+        "id", F.coalesce("dst", "id").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
