@@ -207,8 +207,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def keep_identified(docs: DataFrame, pages: DataFrame) -> DataFrame:
     """The rows of ``docs`` in an identified language, with all their columns."""
-    found = identify_languages(docs, page_evidence(pages))
-    return without_rows(docs, written(found.where("not accepted"), "unidentified"))
+    return without_rows(docs, identify_languages(docs, page_evidence(pages)), ~F.col("accepted"))
 
 
 def document_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:

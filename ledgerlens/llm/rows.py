@@ -24,7 +24,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose ``key`` is in ``dropped``; rows with a null key stay."""
-    return docs.join(dropped.select(key).where(F.col(key).isNotNull()), key, "left_anti").select(
-        [F.col(f"`{c}`") for c in docs.columns])
+def without_rows(docs: DataFrame, found: DataFrame, dropped: Column, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows that ``dropped`` holds for in ``found``, which has a row for each.
+
+    An id that names several rows goes only when all of them do, and rows without an id stay.
+    """
+    gone = written(found.where(F.col(key).isNotNull()).groupBy(key).agg(F.every(dropped).alias("gone"))
+                   .where("gone").select(key), "dropped-rows")
+    return docs.join(gone, key, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])

@@ -331,9 +331,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that are similar to a document with a smaller id."""
-    found = similar_texts(docs, id_col, text_col)
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return without_rows(docs, written(gone, "similar-texts"), id_col)
+    found = similar_texts(docs, id_col, text_col).withColumnRenamed("doc_id", id_col)
+    return without_rows(docs, found, F.col(id_col) != F.col("component_id"), id_col)
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
