@@ -17,9 +17,9 @@ joined to one member each, after which only places where different groups meet n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,6 +47,17 @@ def first_shingles(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def packed_point(counts: np.ndarray) -> bytes:
+    """A count vector in one byte per group where the counts allow it."""
+    return counts.astype(np.uint8 if counts.max(initial=0) < 256 else np.int32).tobytes()
+
+
+def stacked_points(points: list[bytes]) -> np.ndarray:
+    if all(len(p) == GROUPS for p in points):
+        return np.frombuffer(b"".join(points), np.uint8).reshape(-1, GROUPS)
+    return np.stack([np.frombuffer(p, np.uint8 if len(p) == GROUPS else np.int32).astype(np.int32) for p in points])
+
+
 # ---- Passes over the texts -------------------------------------------------------------------
 
 def node_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -56,7 +67,7 @@ def node_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
             shingles = shingle_set(text, words)
             nodes.append(set_id(shingles) if len(shingles) else None)
             sizes.append(len(shingles))
-            points.append(count_vector(shingles, GROUPS).tobytes())
+            points.append(packed_point(count_vector(shingles, GROUPS)))
             # The smallest shingle of each residue class; similar sets share most of them.
             classes = shingles % np.uint64(MARKS)
             own = [shingles[classes == c] for c in range(MARKS)]
@@ -108,41 +119,39 @@ def place_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int, f
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], words: int, wanted: bytes) -> Iterator[pa.RecordBatch]:
-    """Compressed texts of the nodes that the filter lets through, each once per task."""
-    bits, sent, pack = np.frombuffer(wanted, np.uint8), set(), zstandard.ZstdCompressor(level=3)
+    """Compressed texts, with their nodes, of the documents that the filter lets through."""
+    bits, pack = np.frombuffer(wanted, np.uint8), zstandard.ZstdCompressor(level=3)
     for batch in batches:
-        nodes, texts = [], []
-        for text in batch.column(0).to_pylist():
-            shingles = shingle_set(text, words)
-            node = set_id(shingles) if len(shingles) else None
-            if node is None or node in sent:
-                continue
-            bit = node % FILTER_BITS
-            if bits[bit >> 3] >> (bit & 7) & 1:
-                if len(sent) < 1 << 20:
-                    sent.add(node)
-                nodes.append(node)
-                texts.append(pack.compress(text))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(texts, pa.binary())],
-                                         ["node", "packed"])
+        bit = batch.column(0).fill_null(-1).to_numpy() % FILTER_BITS
+        chosen = pa.array(np.flatnonzero(bits[bit >> 3] >> (bit & 7) & 1))
+        texts = batch.column(1).take(chosen).to_pylist()
+        sets = [shingle_set(text, words) for text in texts]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+             pa.array([pack.compress(t) for t in texts], pa.binary())], ["node", "packed"])
 
 
 # ---- Verification ----------------------------------------------------------------------------
 
-def node_filter(pairs: DataFrame) -> bytes:
-    """A bitmap of fixed size in which the bits of all nodes of ``pairs`` are set."""
-    bit = F.pmod("node", F.lit(FILTER_BITS))
-    words = (pairs.select(F.explode(F.array("a", "b")).alias("node")).select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 8).alias("byte"))
+def document_filter(ids: DataFrame) -> bytes:
+    """A bitmap of fixed size in which the bits of all ids are set; null counts as -1."""
+    bits = ids.select(F.pmod(F.coalesce("doc_id", F.lit(-1)), F.lit(FILTER_BITS)).alias("bit"))
+    found = (bits.groupBy(F.floor(F.col("bit") / 8).alias("byte"))
              .agg(F.expr("bit_or(shiftleft(1, cast(bit % 8 as int)))").alias("bits")).toPandas())
     out = np.zeros(FILTER_BITS // 8, np.uint8)
-    out[words["byte"].to_numpy(np.int64)] = words["bits"].to_numpy(np.uint8)
+    out[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
     return out.tobytes()
 
 
-def verified_links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of ``pairs`` (a, b) of nodes those whose sets are similar enough, on the full sets."""
-    wanted = node_filter(pairs)
-    packed = texts.mapInArrow(lambda b: text_batches(b, words, wanted), "node long, packed binary")
+def verified_links(rows: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of ``pairs`` (a, b) of nodes those whose sets are similar enough, on the full sets.
+
+    Each node is read from one of its documents. The filter only saves work: what it lets through
+    by chance finds no partner in the joins.
+    """
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = document_filter(nodes.join(asked, "node", "left_semi"))
+    packed = rows.mapInArrow(lambda b: text_batches(b, words, wanted), "node long, packed binary")
     packed = written(packed.groupBy("node").agg(F.first("packed").alias("packed")), "packed-texts")
     both = (pairs.join(packed.select(F.col("node").alias("b"), F.col("packed").alias("text_b")), "b")
             .join(packed.select(F.col("node").alias("a"), F.col("packed").alias("text_a")), "a"))
@@ -196,26 +205,87 @@ class CountTree:
         return found[np.minimum(self.points[found], point).sum(1) >= needed_overlap(size, self.sizes[found], percent)]
 
 
-def meeting_pairs(members: pd.DataFrame, percent: int, closest: bool) -> list[tuple[int, int]]:
-    """Pairs of different groups among the members of one place that may link.
+class Members(NamedTuple):
+    """Members of places, one after the other; ``key`` numbers the places."""
+
+    key: np.ndarray
+    side: np.ndarray
+    node: np.ndarray
+    group: np.ndarray
+    size: np.ndarray
+    point: np.ndarray
+
+    def part(self, rows) -> Members:
+        return Members(*(column[rows] for column in self))
+
+
+def leaf_pairs(members: Members, percent: int) -> np.ndarray:
+    """Pairs of different groups that may link, in places no larger than a leaf, all at once."""
+    found = [np.empty((0, 2), np.int64)]
+    for gap in range(1, LEAF):
+        left = np.flatnonzero(members.key[:-gap] == members.key[gap:])
+        if not len(left):
+            break
+        right = left + gap
+        sizes, others = members.size[left], members.size[right]
+        open_ = ((members.group[left] != members.group[right])
+                 & (100 * np.minimum(sizes, others) >= percent * np.maximum(sizes, others)))
+        left, right = left[open_], right[open_]
+        bound = np.minimum(members.point[left], members.point[right]).sum(1, dtype=np.int64)
+        open_ = bound >= needed_overlap(members.size[left], members.size[right], percent)
+        found.append(np.stack([members.node[left[open_]], members.node[right[open_]]], 1))
+    return np.concatenate(found)
+
+
+def tree_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
+    """The same for one larger place, with a tree over its members.
 
     ``closest`` takes for each member and other group only the partner with the largest bound.
     """
-    left = members[members["side"] != 1]
-    right = members[members["side"] != 0]
-    points = np.stack([np.frombuffer(p, np.int32) for p in right["point"]])
-    sizes, groups, nodes = (right[c].to_numpy(np.int64) for c in ("n_shingles", "component", "node"))
-    tree, pairs = CountTree(points, sizes), []
-    for point, size, group, node in zip(left["point"], left["n_shingles"], left["component"], left["node"]):
-        point = np.frombuffer(point, np.int32)
-        found = tree.partners(point, size, percent)
-        found = found[groups[found] != group]
-        if closest and len(found) > 1:
-            bound = np.minimum(points[found], point).sum(1) / (size + sizes[found])
-            found = found[np.lexsort((nodes[found], -bound))]
-            found = found[np.unique(groups[found], return_index=True)[1]]
-        pairs += [(min(node, other), max(node, other)) for other in nodes[found].tolist()]
-    return pairs
+    asking, held = members.part(members.side != 1), members.part(members.side != 0)
+    found = [np.empty((0, 2), np.int64)]
+    if len(held.node):
+        tree = CountTree(held.point, held.size)
+        for node, group, size, point in zip(asking.node, asking.group, asking.size, asking.point):
+            near = tree.partners(point, size, percent)
+            near = near[held.group[near] != group]
+            if closest and len(near) > 1:
+                bound = np.minimum(held.point[near], point).sum(1, dtype=np.int64) / (size + held.size[near])
+                near = near[np.lexsort((held.node[near], -bound))]
+                near = near[np.unique(held.group[near], return_index=True)[1]]
+            found.append(np.stack([np.full(len(near), node), held.node[near]], 1))
+    return np.concatenate(found)
+
+
+def search_batches(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs that may link in places that come one after the other, over the ends of batches."""
+    def searched(members: Members) -> pa.RecordBatch:
+        counts = np.bincount(members.key)
+        small = counts[members.key] <= LEAF
+        pairs = [leaf_pairs(members.part(small), percent)]
+        starts = np.cumsum(counts) - counts
+        pairs += [tree_pairs(members.part(slice(starts[k], starts[k] + counts[k])), percent, closest)
+                  for k in np.flatnonzero(counts > LEAF)]
+        pairs = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    rest = None
+    for batch in batches:
+        if rest is not None:
+            batch = pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        if not batch.num_rows:
+            continue
+        place, low, high, *numbers = (batch.column(i).to_numpy() for i in range(7))
+        changes = (place[1:] != place[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        key = np.concatenate([[0], np.cumsum(changes)])
+        last = int(np.searchsorted(key, key[-1]))
+        rest = batch.slice(last)
+        if last:
+            points = stacked_points(batch.column(7).slice(0, last).to_pylist())
+            yield searched(Members(key[:last], *(n[:last] for n in numbers), points))
+    if rest is not None:
+        numbers = [rest.column(i).to_numpy() for i in range(3, 7)]
+        yield searched(Members(np.zeros(rest.num_rows, np.int64), *numbers, stacked_points(rest.column(7).to_pylist())))
 
 
 def candidate_pairs(meetings: DataFrame, percent: int, closest: bool) -> DataFrame:
@@ -237,22 +307,10 @@ def candidate_pairs(meetings: DataFrame, percent: int, closest: bool) -> DataFra
                         .when(F.col("own") < F.col("other"), 0).otherwise(1)))
     key = ["place", "low", "high"]
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Places come one after the other; the last of a batch may go on in the next."""
-        rest = None
-        for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            changes = (batch[key].to_numpy()[1:] != batch[key].to_numpy()[:-1]).any(1)
-            cuts = [0, *(np.flatnonzero(changes) + 1).tolist()]
-            pairs = [p for a, b in zip(cuts, cuts[1:]) for p in meeting_pairs(batch[a:b], percent, closest)]
-            rest = batch[cuts[-1]:]
-            yield pd.DataFrame(sorted(set(pairs)), columns=["a", "b"], dtype="int64")
-        if rest is not None and len(rest):
-            yield pd.DataFrame(sorted(set(meeting_pairs(rest, percent, closest))), columns=["a", "b"], dtype="int64")
-
     ordered = rows.select(*key, "side", "node", "component", "n_shingles", "point").repartition(
         *key).sortWithinPartitions(*key)
-    return written(ordered.mapInPandas(search, "a long, b long").distinct(), "candidate-pairs")
+    return written(ordered.mapInArrow(lambda b: search_batches(b, percent, closest), "a long, b long").distinct(),
+                   "candidate-pairs")
 
 
 # ---- The join --------------------------------------------------------------------------------
@@ -279,7 +337,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                     "doc_id long, node long, n_shingles long, point binary, marks array<long>"),
                     "text-nodes")
     nodes = written(found.where("node is not null").groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point"), F.first("marks").alias("marks")),
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point"), F.first("marks").alias("marks")),
         "distinct-nodes")
 
     # Near copies share most marks: each node is compared with the first node of its best mark.
@@ -290,7 +348,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
     near = (near.join(sizes, "a").join(sizes.toDF("b", "n_b"), "b")
             .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b")).select("a", "b"))
-    links = verified_links(texts, written(near, "near-pairs"), words, percent)
+    links = verified_links(rows, nodes, written(near, "near-pairs"), words, percent)
     groups = groups_of(links)
 
     counted = (texts.mapInArrow(lambda b: frequent_batches(b, words), "shingle long, n long").groupBy("shingle")
@@ -318,7 +376,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if pairs.isEmpty():
             break
         tested = pairs
-        links = links.unionByName(verified_links(texts, pairs, words, percent))
+        links = links.unionByName(verified_links(rows, nodes, pairs, words, percent))
         groups = groups_of(links)
 
     grouped = found.select("doc_id", "node", "n_shingles").join(groups, "node", "left").withColumn(
