@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.rows import written
 from ledgerlens.sources.tables import read_table
 
 #: Host, start of the path, and what happens to addresses under them.
@@ -51,8 +52,8 @@ LISTED_SHARE = 0.15
 #: What a word counts that no ordinary host has.
 UNSEEN = 0.02
 
-#: The most frequent words of the corpus that the segmenter knows, and their greatest length.
-VOCABULARY = 100_000
+#: The segmenter knows the words that are at least one in so many, up to a greatest length.
+VOCABULARY = 1_000_000
 LONGEST_WORD = 24
 #: The share of addresses that are unwanted, before their words are known.
 UNWANTED_SHARE = 0.05
@@ -77,11 +78,15 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def corpus_words(texts: DataFrame, text_col: str = "text", most: int = VOCABULARY) -> dict[str, int]:
-    """The ``most`` frequent words of two or more letters over all texts, with their counts."""
+    """Words of two or more letters that are at least one in ``most`` of all, with their counts.
+
+    There can't be more than ``most`` such words, whatever the corpus.
+    """
     words = F.explode(F.split(F.lower(F.col(f"`{text_col}`")), r"[^\p{L}]+"))
-    rows = (texts.select(words.alias("word")).where(f"length(word) between 2 and {LONGEST_WORD}")
-            .groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect())
-    return {row["word"]: row["count"] for row in rows}
+    counts = written(texts.select(words.alias("word")).where(f"length(word) between 2 and {LONGEST_WORD}")
+                     .groupBy("word").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return {r["word"]: r["count"] for r in counts.where(F.col("count") * most >= total).collect()}
 
 
 class Segmenter:
@@ -127,10 +132,10 @@ def word_counts(hosts: DataFrame, known: dict[str, int], most: int = VOCABULARY)
             found = [sorted(set(segmenter.words(host_name(h)))) for h in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["words"])
 
-    rows = (hosts.select("host").distinct().mapInArrow(split_batches, "words array<string>")
-            .select(F.explode("words").alias("word")).groupBy("word").count()
-            .orderBy(F.desc("count"), "word").limit(most).collect())
-    return {row["word"]: row["count"] for row in rows}
+    counts = written(hosts.select("host").distinct().mapInArrow(split_batches, "words array<string>")
+                     .select(F.explode("words").alias("word")).groupBy("word").count(), "host-words")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return {r["word"]: r["count"] for r in counts.where(F.col("count") * most >= total).collect()}
 
 
 def word_weights(usual: dict[str, int]) -> tuple[dict[str, float], float]:
