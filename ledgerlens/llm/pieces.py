@@ -32,10 +32,10 @@ BLANK = "▁"  # stands for a space in pieces
 WORDS = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 #: Words up to this length are encoded in the lattice if they make up at least one in so many, which
 #: also bounds their number.
-DICTIONARY_WORDS = 1_000_000
+DICTIONARY_WORDS = 3_000_000
 DICTIONARY_CHARS = 24
 #: Words that a task remembers besides.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class Model:
@@ -84,6 +84,23 @@ class Model:
 
     def merged(self, word: str) -> list[int]:
         """Join the two neighbours whose union has the best score, the left one of equals, until none has."""
+        if len(word) > DICTIONARY_CHARS * 10:
+            return self.merged_long(word)
+        find, none = self.pieces.get, (0, float("-inf"))
+        parts = list(word)
+        scores = [find(a + b, none)[1] for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none[1]:
+            i = scores.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = find(parts[i - 1] + parts[i], none)[1]
+            if i < len(scores):
+                scores[i] = find(parts[i] + parts[i + 1], none)[1]
+        return list(accumulate(map(len, parts), initial=0))
+
+    def merged_long(self, word: str) -> list[int]:
+        """The same with a queue, whose time grows little faster than the word."""
         size = len(word)
         after, before = list(range(1, size + 2)), list(range(-1, size))
         queue: list[tuple[float, int, int, int]] = []
@@ -239,8 +256,7 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     (With a unigram model, paths of exactly equal scores may differ; here the last piece is the longer one.)
 
-    Columns: doc_id, piece_ids, and whether decoding them restores the text. A null or empty text
-    has no ids. Repeated rows and null ids are returned as they come; bytes that are not UTF-8
+    Columns: doc_id, piece_ids. A null or empty text has no ids. Repeated rows and null ids are returned as they come; bytes that are not UTF-8
     are encoded as replacement characters.
     """
     content = read_model(model_file)
@@ -250,29 +266,29 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known = {r["word"]: model.ids(r["word"], r["cuts"]) for r in encoded_words(frequent, content).collect()}
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, found = model_of(content), dict(known)
+        own, rare = model_of(content), {}
 
         def ids_of(word: str) -> list[int]:
-            ids = own.ids(word, own.cut(word))
-            if len(found) < len(known) + REMEMBERED and len(word) <= 64:
-                found[word] = ids
+            ids = rare.get(word)
+            if ids is None:
+                ids = own.ids(word, own.cut(word))
+                if len(rare) < REMEMBERED and len(word) <= DICTIONARY_CHARS:
+                    rare[word] = ids
             return ids
 
         for batch in batches:
-            encoded, same = [], []
-            for raw in batch.column(1).to_pylist():
-                text, ids = raw.decode("utf-8", "replace"), []
-                for word in own.words(text):
-                    ids += found.get(word) or ids_of(word)
-                encoded.append(pa.array(ids, pa.int32()))
-                same.append(own.decode(ids) == text)
-            offsets = pa.array([0, *accumulate(map(len, encoded))], pa.int32())
-            values = pa.concat_arrays(encoded) if encoded else pa.array([], pa.int32())
+            values, ends = [pa.array([], pa.int32())], [0]
+            for text in batch.column(1).to_pylist():
+                ids = []
+                for word in own.words(text.decode("utf-8", "replace")):
+                    ids += known.get(word) or ids_of(word)
+                values.append(pa.array(ids, pa.int32()))
+                ends.append(ends[-1] + len(ids))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(offsets, values), pa.array(same, pa.bool_())],
-                ["doc_id", "piece_ids", "restored"])
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(values))],
+                ["doc_id", "piece_ids"])
 
-    return rows.mapInArrow(encode_batches, "doc_id long, piece_ids array<int>, restored boolean")
+    return rows.mapInArrow(encode_batches, "doc_id long, piece_ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, ids_col: str = "piece_ids", model_file: str | None = None) -> DataFrame:

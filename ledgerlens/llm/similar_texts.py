@@ -219,31 +219,42 @@ class Members(NamedTuple):
         return Members(*(column[rows] for column in self))
 
 
-def leaf_pairs(members: Members, percent: int) -> np.ndarray:
+def best_partners(left: np.ndarray, right: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """Which pairs are the best for at least one of their two members."""
+    member = np.concatenate([left, right])
+    order = np.lexsort((np.concatenate([right, left]), -np.concatenate([bound, bound]), member))
+    first = order[np.unique(member[order], return_index=True)[1]]
+    return np.unique(first % max(len(left), 1))
+
+
+def leaf_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
     """Pairs of different groups that may link, in places no larger than a leaf, all at once."""
-    found = [np.empty((0, 2), np.int64)]
+    lefts, rights, bounds = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     for gap in range(1, LEAF):
         left = np.flatnonzero(members.key[:-gap] == members.key[gap:])
         if not len(left):
             break
         right = left + gap
         sizes, others = members.size[left], members.size[right]
-        open_ = ((members.group[left] != members.group[right])
-                 & (100 * np.minimum(sizes, others) >= percent * np.maximum(sizes, others)))
-        left, right = left[open_], right[open_]
+        near = ((members.group[left] != members.group[right])
+                & (100 * np.minimum(sizes, others) >= percent * np.maximum(sizes, others)))
+        left, right = left[near], right[near]
         bound = np.minimum(members.point[left], members.point[right]).sum(1, dtype=np.int64)
-        open_ = bound >= needed_overlap(members.size[left], members.size[right], percent)
-        found.append(np.stack([members.node[left[open_]], members.node[right[open_]]], 1))
-    return np.concatenate(found)
+        near = bound >= needed_overlap(members.size[left], members.size[right], percent)
+        lefts.append(left[near])
+        rights.append(right[near])
+        bounds.append((bound / (members.size[left] + members.size[right]))[near])
+    left, right = np.concatenate(lefts), np.concatenate(rights)
+    if closest:
+        best = best_partners(left, right, np.concatenate(bounds))
+        left, right = left[best], right[best]
+    return np.stack([members.key[left], members.node[left], members.node[right]], 1)
 
 
 def tree_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
-    """The same for one larger place, with a tree over its members.
-
-    ``closest`` takes for each member and other group only the partner with the largest bound.
-    """
+    """The same for one larger place, with a tree over its members."""
     asking, held = members.part(members.side != 1), members.part(members.side != 0)
-    found = [np.empty((0, 2), np.int64)]
+    found = [np.empty((0, 3), np.int64)]
     if len(held.node):
         tree = CountTree(held.point, held.size)
         for node, group, size, point in zip(asking.node, asking.group, asking.size, asking.point):
@@ -251,23 +262,25 @@ def tree_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
             near = near[held.group[near] != group]
             if closest and len(near) > 1:
                 bound = np.minimum(held.point[near], point).sum(1, dtype=np.int64) / (size + held.size[near])
-                near = near[np.lexsort((held.node[near], -bound))]
-                near = near[np.unique(held.group[near], return_index=True)[1]]
-            found.append(np.stack([np.full(len(near), node), held.node[near]], 1))
+                near = near[np.lexsort((held.node[near], -bound))[:1]]
+            found.append(np.stack([np.full(len(near), members.key[0]), np.full(len(near), node), held.node[near]], 1))
     return np.concatenate(found)
 
 
 def search_batches(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs that may link in places that come one after the other, over the ends of batches."""
-    def searched(members: Members) -> pa.RecordBatch:
+    """Pairs that may link in places that come one after the other, over the ends of batches.
+
+    ``closest`` takes for each member only the partner in another group with the largest bound.
+    """
+    def searched(members: Members, places: np.ndarray) -> pa.RecordBatch:
         counts = np.bincount(members.key)
-        small = counts[members.key] <= LEAF
-        pairs = [leaf_pairs(members.part(small), percent)]
         starts = np.cumsum(counts) - counts
-        pairs += [tree_pairs(members.part(slice(starts[k], starts[k] + counts[k])), percent, closest)
-                  for k in np.flatnonzero(counts > LEAF)]
-        pairs = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        pairs = np.concatenate([leaf_pairs(members.part(counts[members.key] <= LEAF), percent, closest)] + [
+            tree_pairs(members.part(slice(starts[k], starts[k] + counts[k])), percent, closest)
+            for k in np.flatnonzero(counts > LEAF)])
+        ends = np.sort(pairs[:, 1:], axis=1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(places[starts[pairs[:, 0]]]), pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["place", "a", "b"])
 
     rest = None
     for batch in batches:
@@ -282,34 +295,34 @@ def search_batches(batches: Iterator[pa.RecordBatch], percent: int, closest: boo
         rest = batch.slice(last)
         if last:
             points = stacked_points(batch.column(7).slice(0, last).to_pylist())
-            yield searched(Members(key[:last], *(n[:last] for n in numbers), points))
+            yield searched(Members(key[:last], *(n[:last] for n in numbers), points), place)
     if rest is not None:
         numbers = [rest.column(i).to_numpy() for i in range(3, 7)]
-        yield searched(Members(np.zeros(rest.num_rows, np.int64), *numbers, stacked_points(rest.column(7).to_pylist())))
+        yield searched(Members(np.zeros(rest.num_rows, np.int64), *numbers, stacked_points(rest.column(7).to_pylist())),
+                       rest.column(0).to_numpy())
 
 
-def candidate_pairs(meetings: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs that may link wherever members of different groups meet.
+def candidate_pairs(meetings: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs that may link wherever members of different groups meet, with the place.
 
-    ``meetings`` has a row per place and member. A place with more than a block of members is cut
+    ``meetings`` has a row per place and node. A place with more than a block of members is cut
     into blocks, and every two blocks are compared in a task of their own.
     """
-    open_places = (meetings.groupBy("place")
-                   .agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
-                        F.min("component").alias("least"), F.max("component").alias("most"))
-                   .where("least <> most").select("place", "blocks"))
-    rows = (meetings.join(written(open_places, "open-places"), "place")
-            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    rows = (rows.withColumn("other", F.explode(others))
+    same_place = Window.partitionBy("place")
+    rows = (meetings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .withColumn("least", F.min("component").over(same_place))
+            .withColumn("most", F.max("component").over(same_place))
+            .withColumn("blocks", F.ceil(F.count(F.lit(1)).over(same_place) / BLOCK).cast("int"))
+            .where("least <> most").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    rows = (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
             .withColumn("side", F.when(F.col("own") == F.col("other"), 2)
                         .when(F.col("own") < F.col("other"), 0).otherwise(1)))
     key = ["place", "low", "high"]
-
-    ordered = rows.select(*key, "side", "node", "component", "n_shingles", "point").repartition(
-        *key).sortWithinPartitions(*key)
-    return written(ordered.mapInArrow(lambda b: search_batches(b, percent, closest), "a long, b long").distinct(),
+    ordered = (rows.select(*key, "side", "node", "component").join(nodes.select("node", "n_shingles", "point"), "node")
+               .select(*key, "side", "node", "component", "n_shingles", "point")
+               .repartition(*key).sortWithinPartitions(*key))
+    return written(ordered.mapInArrow(lambda b: search_batches(b, percent, closest), "place long, a long, b long"),
                    "candidate-pairs")
 
 
@@ -361,23 +374,22 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               .join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"),
                                                    F.explode("places").alias("place")))
     same_place = Window.partitionBy("place")
-    meetings = (places.withColumn("least", F.min("component").over(same_place))
-                .withColumn("most", F.max("component").over(same_place)).where("least <> most")
-                .select("place", "node").distinct())
-    meetings = written(meetings.join(nodes.select("node", "n_shingles", "point"), "node"), "meetings")
+    meetings = written(places.withColumn("least", F.min("component").over(same_place))
+                       .withColumn("most", F.max("component").over(same_place)).where("least <> most")
+                       .groupBy("place", "node").agg(F.lit(1)).select("place", "node"), "meetings")
 
-    # First the likeliest partner in each other group, then, where that was none, all of them.
+    # Each node is first tried with its likeliest partner, which joins most groups; what then still
+    # meets in different groups and may link is tried in full.
     tested = None
-    for closest in (True, False):
-        current = meetings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = candidate_pairs(current, percent, closest)
-        if tested is not None:
-            pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "untested-pairs")
-        if pairs.isEmpty():
-            break
-        tested = pairs
-        links = links.unionByName(verified_links(rows, nodes, pairs, words, percent))
-        groups = groups_of(links)
+    for closest in (True, True, False):
+        found_here = candidate_pairs(meetings, nodes, groups, percent, closest)
+        meetings = meetings.join(found_here.select("place").distinct(), "place", "left_semi")
+        pairs = found_here.select("a", "b").distinct()
+        pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "untested-pairs")
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        if not pairs.isEmpty():
+            links = links.unionByName(verified_links(rows, nodes, pairs, words, percent))
+            groups = groups_of(links)
 
     grouped = found.select("doc_id", "node", "n_shingles").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
