@@ -2,8 +2,8 @@
 
 Amounts arrive as doubles. Summing doubles gives results that depend on the order rows meet in
 a shuffle, so totals are summed as decimals (each double taken at its shortest decimal text) and
-turned into a double once at the end. The decimal is wide enough for a line amount below 1e11
-with 16 decimals; a sum keeps 37 digits.
+turned into a double once at the end. The decimal holds a line amount below 1e16 with 16 decimals,
+and a sum below 1e22; anything beyond is an error, never a dropped row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(27, 16)
+MONEY = DecimalType(32, 16)
 
 
 def exact(amount: Column) -> Column:
@@ -31,7 +31,7 @@ def exact_profit_sum(amount: Column, margin_pct: Column) -> Column:
     The division by 100 is applied once to the exact sum, which is the same number as summing
     the per-row profits exactly. A row with a NULL amount or margin adds nothing.
     """
-    return (F.sum(exact(amount) * margin_pct.cast("decimal(10,0)")) / F.lit(100)).cast("double")
+    return (F.sum(exact(amount) * margin_pct.cast("decimal(5,0)")) / F.lit(100)).cast("double")
 
 
 def format_amount(x: Column, pattern: str = "#,##0.00") -> Column:

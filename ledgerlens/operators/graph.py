@@ -80,7 +80,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "id", F.coalesce("dst", "id").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              steps_per_check: int = 10, max_iter: int = 2000) -> DataFrame:
     """Stationary random-surfer rank with uniform teleport and dangling mass spread evenly.
 
@@ -115,6 +115,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                    .first()["c"])
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps")
     total = x.select(F.sum("x")).scalar()
     return x.select("id", (F.col("x") / total).alias("rank"))
 

@@ -50,6 +50,12 @@ def old_companies_by_country_rows(co: DataFrame, before: int = 1980) -> DataFram
             .select("country", "name"))
 
 
+OLD_COMPANY_NAMES_SQL = """
+SELECT country, name FROM company_profiles
+WHERE lower(name) IS DISTINCT FROM 'name' AND year_founded < 1980
+  AND country IS NOT NULL AND country <> ''
+"""
+
 OLD_COMPANIES_BY_COUNTRY_SQL = """
 SELECT country, list_sort(list(name)) AS names FROM company_profiles
 WHERE lower(name) IS DISTINCT FROM 'name' AND year_founded < 1980
@@ -203,6 +209,11 @@ def _co(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "company_profiles")
 
 
+def old_company_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each company founded before 1980 in a known country."""
+    return old_companies_by_country_rows(read_table(spark, data_dir, "company_profiles"))
+
+
 def old_companies_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return old_companies_by_country(_co(spark, data_dir))
 

@@ -30,14 +30,14 @@ def _blank(text: Column) -> Column:
     return F.trim(text) == F.lit("")
 
 
-def _int_value(text: Column) -> Column:
+def _int_value(text: Column, kind: str = "int") -> Column:
     """Integer value of a trimmed field; NULL for blank or non-integer text."""
-    return F.when(is_integer_text(text), F.trim(text).try_cast("int"))
+    return F.when(is_integer_text(text), F.trim(text).try_cast(kind))
 
 
-def _countable(text: Column) -> Column:
-    """The field exists and is blank or a (32-bit) integer."""
-    return text.isNotNull() & (_blank(text) | _int_value(text).isNotNull())
+def _countable(text: Column, kind: str = "int") -> Column:
+    """The field exists and is blank or an integer."""
+    return text.isNotNull() & (_blank(text) | _int_value(text, kind).isNotNull())
 
 
 def flight_lines_parse(lines: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def _measure_lines(lines: DataFrame, index: int) -> DataFrame:
     """Fields plus the measure at ``index`` (blank counts 0) for lines where it is countable."""
     f = F.col("f")
     m = field_at(f, index)
-    return keep_rows(_fields(lines), _countable(m)).select(
-        "f", F.coalesce(_int_value(m), F.lit(0)).alias("m"))
+    return keep_rows(_fields(lines), _countable(m, "bigint")).select(
+        "f", F.coalesce(_int_value(m, "bigint"), F.lit(0)).alias("m"))
 
 
 def cancellations_by_period(lines: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ WITH s AS (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM f
 v AS (
   SELECT f, len(f) AS n,
          CASE WHEN regexp_full_match(trim(f[{i}]), '[+-]?[0-9]+')
-              THEN TRY_CAST(trim(f[{i}]) AS INTEGER) END AS m,
+              THEN TRY_CAST(trim(f[{i}]) AS BIGINT) END AS m,
          trim(f[{i}]) = '' AS blank
   FROM s)
 """

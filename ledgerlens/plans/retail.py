@@ -183,7 +183,7 @@ def quarterly_revenue(tx: DataFrame, view: TxView = RAW) -> DataFrame:
 QUARTERLY_REVENUE_SQL = """
 WITH g AS (
   SELECT quarter(InvoiceDate AT TIME ZONE 'UTC') AS q, CAST(sum(Quantity) AS BIGINT) AS units,
-         sum(CAST(CAST(TransactionAmount AS VARCHAR) AS DECIMAL(27,16))) AS revenue
+         sum(CAST(CAST(TransactionAmount AS VARCHAR) AS DECIMAL(32,16))) AS revenue
   FROM retail_tx WHERE InvoiceDate IS NOT NULL GROUP BY 1)
 SELECT ['1st Quarter', '2nd Quarter', '3rd Quarter', '4th Quarter'][q] AS quarter_name,
        units AS inventory_sold,
@@ -243,7 +243,7 @@ def top_profit_products(tx: DataFrame, k: int = 5, view: TxView = RAW) -> DataFr
     return ranked.select("rank", "product_code", "description", "profit")
 
 
-_PROFIT_SQL = ("CAST(CAST(sum(CAST(CAST(TransactionAmount AS VARCHAR) AS DECIMAL(27,16))"
+_PROFIT_SQL = ("CAST(CAST(sum(CAST(CAST(TransactionAmount AS VARCHAR) AS DECIMAL(32,16))"
                " * CAST(Marginpercentage AS DECIMAL(10,0))) * 0.01 AS VARCHAR) AS DOUBLE)")
 
 TOP_PROFIT_PRODUCTS_SQL = f"""
@@ -444,7 +444,7 @@ WITH g AS (
   SELECT CAST(year(InvoiceDate AT TIME ZONE 'UTC') AS INTEGER) AS year,
          CAST(month(InvoiceDate AT TIME ZONE 'UTC') AS INTEGER) AS month, Brand AS brand,
          CAST(sum(Quantity) AS BIGINT) AS units,
-         CAST(CAST(sum(CAST(CAST(TransactionAmount AS VARCHAR) AS DECIMAL(27,16))) AS VARCHAR)
+         CAST(CAST(sum(CAST(CAST(TransactionAmount AS VARCHAR) AS DECIMAL(32,16))) AS VARCHAR)
               AS DOUBLE) AS revenue,
          {_PROFIT_SQL} AS profit
   FROM retail_tx WHERE InvoiceDate IS NOT NULL GROUP BY 1, 2, 3)
@@ -638,18 +638,6 @@ def retail_report_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Consolidation of exports
 # ---------------------------------------------------------------------------------------------
 
-# Spaced headers of raw exports and their clean names.
-CLEAN_HEADERS = {
-    "Product Code": "ProductCode",
-    "Sub Category": "SubCategory",
-    "Actual Price": "ActualPrice",
-    "Margin percentage": "Marginpercentage",
-    "Discount percentage": "Discountpercentage",
-    "Transaction Amount": "TransactionAmount",
-    "Invoice Date": "InvoiceDate",
-    "Invoice Number": "InvoiceNumber",
-}
-
 TX_SCHEMA = ("ProductCode STRING, Description STRING, Brand STRING, Category STRING, "
              "SubCategory STRING, ActualPrice DOUBLE, Marginpercentage INT, "
              "Discountpercentage INT, Quantity INT, TransactionAmount DOUBLE, "
@@ -659,13 +647,12 @@ TX_SCHEMA = ("ProductCode STRING, Description STRING, Brand STRING, Category STR
 EXPORT_CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                       "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
                       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                      "multiLine": "true"}
+                      "multiLine": "true", "nullValue": "\\N"}
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename spaced export headers such as 'Product Code' to 'ProductCode'."""
-    present = {k: v for k, v in CLEAN_HEADERS.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
+    return df.withColumnsRenamed({c: c.replace(" ", "") for c in df.columns if " " in c})
 
 
 def consolidate_transactions(exports: list[DataFrame], out: str,
@@ -684,6 +671,20 @@ def consolidate_transactions(exports: list[DataFrame], out: str,
     ordered.write.mode("errorifexists").options(**EXPORT_CSV_OPTIONS).csv(out)
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV export with the transaction columns in order, under its own column names."""
+    names = spark.read.csv(path, header=True).columns
+    typed = spark.createDataFrame([], TX_SCHEMA).schema
+    rows = spark.read.schema(typed).options(timeZone="UTC").csv(path, header=True, escape='"', multiLine=True)
+    return rows.toDF(*names)
+
+
+def consolidate_exports(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
+    """Merge CSV exports into one headered dataset under ``out`` and return it in date order."""
+    consolidate_transactions([read_export(spark, p) for p in paths], out)
+    return read_consolidated(spark, out)
+
+
 def reduce_union(frames: list[DataFrame]) -> DataFrame:
     """Positional union that keeps duplicates."""
     out = frames[0]
@@ -693,8 +694,9 @@ def reduce_union(frames: list[DataFrame]) -> DataFrame:
 
 
 def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
-    """Read a consolidated export back with the transaction schema."""
-    return spark.read.schema(TX_SCHEMA).options(**EXPORT_CSV_OPTIONS).csv(path)
+    """Read a consolidated export back with the transaction schema, in the order of its dates."""
+    rows = spark.read.schema(TX_SCHEMA).options(**EXPORT_CSV_OPTIONS).csv(path)
+    return rows.orderBy(F.col("InvoiceDate").asc_nulls_first())
 
 
 def consolidate_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:

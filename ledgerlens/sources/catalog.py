@@ -6,6 +6,8 @@ only the catalog entry, so its files remain readable afterwards.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Options shared by the table definition and by reads of its files.
@@ -18,11 +20,14 @@ CSV_OPTIONS = {"sep": ",", "header": "false", "quote": '"', "escape": '"', "mult
 
 def create_delimited_table(spark: SparkSession, name: str, columns_ddl: str,
                            location: str) -> None:
-    """Declare a comma-delimited table over ``location`` (no header line is skipped)."""
-    if not spark.catalog.tableExists(name):
-        schema = spark.createDataFrame([], columns_ddl).schema
-        spark.catalog.createTable(name, path=location, source="csv", schema=schema,
-                                  **CSV_OPTIONS)
+    """Declare a comma-delimited table over ``location`` (no header line is skipped).
+
+    A name that is taken is an error, so no other table is ever loaded or dropped by mistake.
+    """
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} exists already")
+    schema = spark.createDataFrame([], columns_ddl).schema
+    spark.catalog.createTable(name, path=location, source="csv", schema=schema, **CSV_OPTIONS)
 
 
 def load_into_table(df: DataFrame, name: str) -> None:
@@ -42,7 +47,11 @@ def read_delimited(spark: SparkSession, columns_ddl: str, location: str) -> Data
 
 def delimited_table_session(spark: SparkSession, name: str, columns_ddl: str, location: str,
                             rows: DataFrame) -> DataFrame:
-    """Declare, load and drop a delimited table; return its content read from the files."""
+    """Declare, load and drop a delimited table; return its content read from the files.
+
+    The table's name starts with ``name`` and is used by this session alone.
+    """
+    name = f"{name}_{uuid.uuid4().hex[:12]}"
     create_delimited_table(spark, name, columns_ddl, location)
     try:
         load_into_table(rows, name)

@@ -1,9 +1,8 @@
 """Headered CSV readers for raw exports.
 
-``read_csv_typed`` parses every line with ``from_csv`` against a fixed schema and keeps only
-lines that parse completely, so which rows survive does not depend on which columns a query
-reads (Spark's own drop-malformed mode re-evaluates per projection). The header line is
-removed explicitly. All readers split files across tasks; none gathers a file in one place
+``read_csv_typed`` parses every field against a fixed schema and keeps only lines that parse
+completely, so which rows survive does not depend on which columns a query reads. The first line
+of each file is its header, whatever its names. All readers split files across tasks; none gathers a file in one place
 except when a field may hold line breaks (``multiLine``).
 """
 
@@ -21,21 +20,13 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) ->
     does not fit its column are dropped."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
-    names = [f.name for f in schema]
     wide = StructType(list(schema.fields)).add("_corrupt", "string")
-    opts = dict(QUOTED, mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt")
-    lines = spark.read.text(path)
-    header = ",".join(names)
-    parsed = (lines.where(F.col("value") != F.lit(header))
-                   .select(F.from_csv(F.col("value"), _ddl(wide), opts).alias("r"),
-                           F.col("value")))
-    field_count = F.size(F.split(F.regexp_replace("value", r'"([^"]|"")*"', ""), ",", -1))
-    ok = F.col("r._corrupt").isNull() & (field_count == F.lit(len(names)))
-    return parsed.where(ok).select(*[F.col(f"r.{n}").alias(n) for n in names])
-
-
-def _ddl(schema: StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    rows = spark.read.schema(wide).options(**QUOTED, columnNameOfCorruptRecord="_corrupt").csv(
+        path, header=True, enforceSchema=True, mode="PERMISSIVE")
+    # Spark notices a bad value only in columns that a query reads. This condition, which always
+    # holds, makes every query read all of them.
+    read = F.hash(*[f"`{f.name}`" for f in schema]) % 1 == 0
+    return rows.where(F.col("_corrupt").isNull() & read).select(*[f"`{f.name}`" for f in schema])
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -23,6 +23,7 @@ def write_key_value_text(df: DataFrame, path: str, key: str, value: str,
 
 def read_key_value_text(spark: SparkSession, path: str, key: str, value: str,
                         value_type: str = "bigint") -> DataFrame:
-    """Read ``key<TAB>value`` lines back into two typed columns."""
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(parts[0].alias(key), parts[1].cast(value_type).alias(value))
+    """Read ``key<TAB>value`` lines back into two typed columns; the last tab parts them."""
+    last = F.substring_index("value", "\t", -1)
+    first = F.substring(F.col("value"), F.lit(1), F.length("value") - F.length(last) - 1)
+    return spark.read.text(path).select(first.alias(key), last.cast(value_type).alias(value))

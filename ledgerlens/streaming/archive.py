@@ -1,6 +1,7 @@
 """Archive raw topic messages as text under ``topic=<topic>/day=<yy-MM-dd>`` folders.
 
-Each message is written once, byte for byte, as one line; the day is the broker timestamp's
+Each message is written once, byte for byte, and ends with a record separator, so it may hold
+line breaks; the day is the broker timestamp's
 UTC date. Files hold at most ``roll`` messages. The file sink's commit log, kept beside the
 checkpoint, makes the archive exactly-once across restarts.
 """
@@ -15,6 +16,7 @@ from ledgerlens.session import scratch_path
 from ledgerlens.streaming.topic import read_topic
 from ledgerlens.streaming.windows import topic_glob
 
+RECORD_END = "\x1e\n"
 ARCHIVE_SCHEMA = "value STRING, topic STRING, day STRING"
 
 
@@ -30,7 +32,7 @@ def archive_topic(messages: DataFrame, root: str, checkpoint: str, roll: int = 1
     writer = (archive_rows(messages).writeStream.format("text")
               .partitionBy("topic", "day")
               .option("maxRecordsPerFile", roll)
-              .option("lineSep", "\n")
+              .option("lineSep", RECORD_END)
               .option("path", root)
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -42,7 +44,7 @@ def archive_topic(messages: DataFrame, root: str, checkpoint: str, roll: int = 1
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archived messages read back: topic, day, value."""
-    df = spark.read.schema(ARCHIVE_SCHEMA).option("lineSep", "\n").text(root)
+    df = spark.read.schema(ARCHIVE_SCHEMA).option("lineSep", RECORD_END).text(root)
     return df.select("topic", "day", "value")
 
 

@@ -41,35 +41,42 @@ def is_sales_line(f: Column | None = None) -> Column:
 
 
 def int_field(f: Column, index: int) -> Column:
-    """Trimmed integer field, NULL unless it is a 32-bit integer."""
+    """Trimmed integer field, NULL unless it is one; beyond 64 bits it is an error."""
     text = field_at(f, index)
-    return F.when(is_integer_text(text), F.trim(text).try_cast("int"))
+    return F.when(is_integer_text(text), F.trim(text).cast("bigint"))
 
 
 def decimal_field(f: Column, index: int) -> Column:
-    """Trimmed decimal field as an exact decimal, NULL unless it parses."""
+    """Trimmed decimal field as an exact decimal, NULL unless it is one; too large is an error."""
     text = field_at(f, index)
-    return F.when(is_decimal_text(text), F.trim(text).try_cast(MONEY))
+    return F.when(is_decimal_text(text), F.trim(text).cast(MONEY))
 
 
 def utc_time(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse a wall-clock time written in UTC; NULL when it does not match the pattern."""
-    return F.try_to_timestamp(F.concat(F.trim(text), F.lit(" +0000")),
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")),
                               F.lit(f"{pattern} Z"))
 
 
-def quoted_field_count(value: Column) -> Column:
-    """Number of fields of a CSV record, commas inside double-quoted fields not counted."""
-    unquoted = F.regexp_replace(value, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
-
-
+# The parser keeps a record that has too few or too many fields in the column "corrupt".
+MOST_FIELDS = 100_000
 CSV_RECORD_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+                      "columnNameOfCorruptRecord": "corrupt", "maxColumns": str(MOST_FIELDS),
                       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == F.lit(""))
+def csv_record(value: Column, columns_ddl: str) -> Column:
+    """One CSV record as a struct with the further field ``corrupt``.
+
+    Text with more commas than the parser has room for is no record: it gives NULL.
+    """
+    commas = F.length(value) - F.length(F.replace(value, F.lit(","), F.lit("")))
+    return F.when(commas < MOST_FIELDS,
+                  F.from_csv(value, f"{columns_ddl}, corrupt STRING", CSV_RECORD_OPTIONS))
+
+
+def _empty(c: Column) -> Column:
+    return c.isNull() | (c == F.lit(""))
 
 
 def typed_transactions(messages: DataFrame) -> DataFrame:
@@ -79,12 +86,11 @@ def typed_transactions(messages: DataFrame) -> DataFrame:
     typed columns; callers select ``valid`` rows as transactions and the rest as quarantine.
     """
     string_schema = ", ".join(f"c{i} STRING" for i in range(FIELD_COUNT))
-    rec = F.from_csv(F.col("value"), string_schema, CSV_RECORD_OPTIONS)
-    parsed = messages.withColumn("_r", rec).withColumn("_n", quoted_field_count(F.col("value")))
+    parsed = messages.withColumn("_r", csv_record(F.col("value"), string_schema))
     fields = {name: F.col(f"_r.c{i}") for i, name in enumerate(SALES_COLUMNS)}
 
     typed: dict[str, Column] = {}
-    ok = (F.col("_n") == F.lit(FIELD_COUNT)) & F.col("value").isNotNull() \
+    ok = F.col("_r").isNotNull() & F.col("_r.corrupt").isNull() & (F.col("value") != F.lit("")) \
         & F.coalesce(fields["ProductCode"] != F.lit("ProductCode"), F.lit(True))
     for name in SALES_COLUMNS:
         raw = fields[name]
@@ -98,8 +104,8 @@ def typed_transactions(messages: DataFrame) -> DataFrame:
             value = F.when(is_decimal_text(raw), F.trim(raw).try_cast("double"))
         else:
             value = F.when(is_integer_text(raw), F.trim(raw).try_cast(kind))
-        ok = ok & (_blank(raw) | value.isNotNull())
-        typed[name] = F.when(~_blank(raw), value)
+        ok = ok & (_empty(raw) | value.isNotNull())
+        typed[name] = F.when(~_empty(raw), value)
     out = parsed.withColumn("valid", F.coalesce(ok, F.lit(False)))
     return out.select("topic", "partition", "offset", "timestamp", "value", "valid",
                       *[typed[n].alias(n) for n in SALES_COLUMNS])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import scratch_path
@@ -10,7 +10,7 @@ from ledgerlens.sources import read_table
 from ledgerlens.streaming.topic import publish
 
 # CSV text of a row: fields with a comma or quote are quoted, quotes doubled, NULL empty, and
-# times written to the microsecond in UTC.
+# times written in UTC, to the microsecond where they have a fraction of a second.
 CSV_LINE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "quoteAll": "false",
                     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -18,7 +18,14 @@ CSV_LINE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "quoteAll": "false"
 
 def transaction_lines(tx: DataFrame) -> DataFrame:
     """One ``value`` per row: the row as a CSV record in column order."""
-    return tx.select(F.to_csv(F.struct(*tx.columns), CSV_LINE_OPTIONS).alias("value"))
+    def field(name: str, kind: str) -> Column:
+        if kind != "timestamp":
+            return F.col(name)
+        text = F.regexp_replace(F.to_csv(F.struct(name), CSV_LINE_OPTIONS), r"\.000000$", "")
+        return F.when(F.col(name).isNotNull(), text).alias(name)
+
+    fields = [field(name, kind) for name, kind in tx.dtypes]
+    return tx.select(F.to_csv(F.struct(*fields), CSV_LINE_OPTIONS).alias("value"))
 
 
 def header_line(spark: SparkSession, tx: DataFrame) -> DataFrame:

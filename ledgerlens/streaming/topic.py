@@ -8,6 +8,7 @@ topic, which is how recorded topics are replayed and how the jobs are tested off
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +41,20 @@ def publish(messages: DataFrame, topic: str, brokers: str | None = None,
     """Send one keyless message per row of ``messages.value`` to ``topic``.
 
     With ``brokers`` the rows go to Kafka; otherwise they are appended to the Parquet topic
-    folder ``path`` as (topic, value) rows.
+    folder ``path`` with a partition, an offset and the time, as ``read_topic`` expects them.
+    Offsets go on where those in the folder end.
     """
     out = messages.select(F.lit(topic).alias("topic"), F.col("value").cast("string"))
     if brokers:
         out.write.format("kafka").option("kafka.bootstrap.servers", brokers) \
            .option("topic", topic).save()
-    else:
-        out.write.mode("append").parquet(path)
+        return
+    try:
+        stored = messages.sparkSession.read.schema(TOPIC_SCHEMA).parquet(path)
+        start = stored.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+    except AnalysisException:  # the first messages make the folder
+        start = 0
+    row = F.monotonically_increasing_id()
+    out = out.select("topic", F.shiftright(row, 33).cast("int").alias("partition"),
+                     (row % F.lit(1 << 33) + start).alias("offset"), F.current_timestamp().alias("timestamp"), "value")
+    out.write.mode("append").parquet(path)

@@ -13,7 +13,8 @@ Output modes:
 * ``append`` for endless topics: with a watermark of ``lateness`` a window is emitted once,
   whole, when the watermark passes its end; its state is then dropped.
 
-Each trigger writes its own ``batch_id=<n>`` folder; a replayed trigger finds it and skips it.
+Each trigger writes its own ``batch_id=<n>`` folder; nothing is deleted. A replayed trigger that
+finds its folder complete computes its state again, which the checkpoint needs, but writes nothing.
 
 Rankings (top or bottom n per window) are applied to each emitted batch of whole windows, as
 streaming aggregates cannot be ranked inside the stream.
@@ -37,9 +38,17 @@ WINDOW_MINUTES = 43200
 LATENESS = "3 days"
 
 
-def window_start(ts: Column, minutes: int = WINDOW_MINUTES) -> Column:
-    """Start of the epoch-aligned tumbling window holding ``ts``."""
-    return F.window(ts, f"{minutes} minutes").start
+def window_of(ts: Column, minutes: int = WINDOW_MINUTES) -> Column:
+    """The epoch-aligned tumbling window holding ``ts``.
+
+    Streams group by the window itself and take its start afterwards: only then does Spark know
+    from the watermark when a window is over and its state can go.
+    """
+    return F.window(ts, f"{minutes} minutes").alias("window")
+
+
+def window_start() -> Column:
+    return F.col("window.start").alias("window_start")
 
 
 def valid_lines(messages: DataFrame, required: Column | None = None) -> DataFrame:
@@ -71,7 +80,7 @@ def windowed(messages: DataFrame, measure: str, key_index: int | None = None,
     rows = valid_lines(messages, value.isNotNull() if value is not None else None)
     if lateness:
         rows = rows.withWatermark(time_col, lateness)
-    keys = [window_start(F.col(time_col), minutes).alias("window_start")]
+    keys = [window_of(F.col(time_col), minutes)]
     if key_index is not None:
         keys.append(M.field_at(f, key_index).alias(key_name))
     if measure == "orders":
@@ -79,8 +88,9 @@ def windowed(messages: DataFrame, measure: str, key_index: int | None = None,
     elif measure == "revenue":
         agg = F.sum(value).alias(measure)
     else:
-        agg = F.sum(value.cast("bigint")).alias(measure)
-    return rows.groupBy(*keys).agg(agg)
+        agg = F.sum(value).alias(measure)
+    named = [key_name] if key_index is not None else []
+    return rows.groupBy(*keys).agg(agg).select(window_start(), *named, measure)
 
 
 def ranked(n: int, key_name: str, measure: str, ascending: bool) -> Callable[[DataFrame], DataFrame]:
@@ -107,14 +117,15 @@ def run_to_sink(result: DataFrame, sink: str, checkpoint: str, output_mode: str
     """Start the streaming query writing each trigger's output via foreachBatch.
 
     Every trigger writes a new folder ``sink/batch_id=<n>``; nothing is deleted. A trigger
-    replayed after a failure finds its folder already committed (success marker present) and
-    skips it; a folder left uncommitted by a failed attempt is written again. With ``available_now`` the query processes what the topic holds and stops
+    replayed after a failure finds its folder already committed (success marker present) and only
+    restores its state; a folder left uncommitted by a failed attempt is written again. With ``available_now`` the query processes what the topic holds and stops
     (waited for here); otherwise the running query is returned.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
         target = f"{sink}/batch_id={batch_id}"
         if _committed(out.sparkSession, target):
+            batch.write.format("noop").mode("overwrite").save()
             return
         out.write.mode("append").parquet(target)
 
@@ -214,9 +225,9 @@ def event_time_revenue(messages: DataFrame, minutes: int = WINDOW_MINUTES,
                        & M.utc_time(M.field_at(f, M.INVOICE_DATE)).isNotNull())
     rows = rows.withColumn("event_time", M.utc_time(M.field_at(f, M.INVOICE_DATE)))
     agg = (rows.withWatermark("event_time", lateness)
-               .groupBy(window_start(F.col("event_time"), minutes).alias("window_start"))
+               .groupBy(window_of(F.col("event_time"), minutes))
                .agg(F.sum(M.decimal_field(f, M.AMOUNT)).alias("revenue")))
-    return agg.select("window_start", F.col("revenue").cast("double").alias("revenue"))
+    return agg.select(window_start(), F.col("revenue").cast("double").alias("revenue"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -305,6 +316,34 @@ def stream_bottom_brands_by_orders_job(spark: SparkSession, data_dir: str) -> Da
     return _trending_job(spark, data_dir, "stream_bottom_brands_by_orders")
 
 
+def products_by_units(messages: DataFrame, minutes: int = WINDOW_MINUTES,
+                      lateness: str | None = None) -> DataFrame:
+    """Units per window and product, a product being its code and description as written.
+
+    Columns: window_start, product_code, description, quantity.
+    """
+    f = F.col("f")
+    units = M.int_field(f, M.QUANTITY)
+    rows = valid_lines(messages, units.isNotNull())
+    if lateness:
+        rows = rows.withWatermark("timestamp", lateness)
+    return (rows.groupBy(window_of(F.col("timestamp"), minutes), M.field_at(f, 0).alias("product_code"),
+                         M.field_at(f, 1).alias("description"))
+            .agg(F.sum(units).alias("quantity")).select(window_start(), "product_code", "description", "quantity"))
+
+
+def stream_top_products_by_units_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The products with most units in every window of the message stream."""
+    def top(batch: DataFrame) -> DataFrame:
+        order = [F.desc("quantity"), F.asc("product_code"), F.asc("description")]
+        return top_k_per_group(batch, ["window_start"], order, n).select(
+            "window_start", "rank", "product_code", "description", "quantity")
+
+    return replay(spark, _topic_path(data_dir), products_by_units,
+                  "window_start TIMESTAMP, rank INT, product_code STRING, description STRING, quantity BIGINT",
+                  top, label="top-products-by-units")
+
+
 def stream_event_time_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, _topic_path(data_dir), event_time_revenue,
                   "window_start TIMESTAMP, revenue DOUBLE", label="event-time-revenue",
@@ -324,9 +363,9 @@ v AS (SELECT timestamp, f,
 _W = WINDOW_MINUTES * 60 * 1_000_000
 _DEC = ("CASE WHEN regexp_full_match(trim(f[10]), "
         "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
-        "THEN TRY_CAST(trim(f[10]) AS DECIMAL(27,16)) END")
+        "THEN TRY_CAST(trim(f[10]) AS DECIMAL(32,16)) END")
 _INT = ("CASE WHEN regexp_full_match(trim(f[{i}]), '[+-]?[0-9]+') "
-        "THEN TRY_CAST(trim(f[{i}]) AS INTEGER) END")
+        "THEN TRY_CAST(trim(f[{i}]) AS BIGINT) END")
 
 
 def _valid_sql() -> str:
@@ -367,6 +406,15 @@ WHERE rk <= 5
 """
 
 
+STREAM_TOP_PRODUCTS_BY_UNITS_SQL = _valid_sql() + f"""
+, g AS (SELECT window_start, f[1] AS product_code, f[2] AS description,
+               CAST(sum({_INT.format(i=9)}) AS BIGINT) AS quantity
+        FROM v WHERE {_INT.format(i=9)} IS NOT NULL GROUP BY ALL)
+SELECT window_start, CAST(rk AS INTEGER) AS rank, product_code, description, quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start
+             ORDER BY quantity DESC, product_code, description) AS rk FROM g)
+WHERE rk <= 5
+"""
 STREAM_TOP_BRANDS_BY_UNITS_SQL = _trending_sql("stream_top_brands_by_units")
 STREAM_TOP_BRANDS_BY_REVENUE_SQL = _trending_sql("stream_top_brands_by_revenue")
 STREAM_TOP_CATEGORIES_BY_UNITS_SQL = _trending_sql("stream_top_categories_by_units")
