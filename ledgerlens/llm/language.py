@@ -45,11 +45,9 @@ SPLIT_NUMBER = r"^[^:]*://[^/?#]*/[^?#]*?(\d+)"
 
 def trigram_buckets(text: bytes) -> np.ndarray:
     """The hashed trigrams of a text's bytes in lower case, white space and digits taken as blanks."""
-    flat = np.frombuffer(text.lower().translate(FLAT), np.uint8).astype(np.uint32)
-    if len(flat) < 3:
-        return np.empty(0, np.uint32)
+    flat = np.frombuffer(b" " + text.lower().translate(FLAT) + b" ", np.uint8).astype(np.uint32)
     codes = (flat[:-2] * 65_599 + flat[1:-1]) * 65_599 + flat[2:]
-    codes = codes[(flat[1:-1] != 32) | (flat[:-2] != 32)]
+    codes = codes[flat[1:-1] != 32]  # those around a letter
     return (codes ^ (codes >> 15)) & (BUCKETS - 1)
 
 

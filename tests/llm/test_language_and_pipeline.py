@@ -36,7 +36,7 @@ def test_held_out_accuracy(labelled):
 
 
 def test_evidence_decides_where_the_text_does_not(spark, labelled):
-    texts = labelled.unionByName(spark.createDataFrame([(5000, "ab", None, None), (5001, "ab", None, None)], labelled.schema))
+    texts = labelled.unionByName(spark.createDataFrame([(5000, "die des", None, None), (5001, "die des", None, None)], labelled.schema))
     pages = [(i, list(WORDS)[i % 3], f"www.site.{['uk', 'de', 'fr'][i % 3]}") for i in range(600)]
     pages += [(5000, "de", "www.site.de"), (5001, "fr", "www.site.fr"), (5001, "fr", "www.site.fr"), (None, "de", None)]
     evidence = spark.createDataFrame(pages, "doc_id long, declared string, host string")
@@ -55,7 +55,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [(0, base), (1, base), (2, base + " more words"), (3, "secret=abcdefghijklmnop " + invented(rng, "en", 90)),
             (4, "漢字" * 50), (5, None), (None, invented(rng, "de", 80))]
     rows += [(i, invented(rng, list(WORDS)[i % 3], 60)) for i in range(10, 70)]
-    docs = spark.createDataFrame([(i, t, list(WORDS)[(i or 1) % 3], "src", len(t or "")) for i, t in rows],
+    docs = spark.createDataFrame([(i, t, None if i == 4 else list(WORDS)[(i or 1) % 3], "src", len(t or "")) for i, t in rows],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
