@@ -27,7 +27,9 @@ def transactions_from_topic(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def transactions_from_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the recorded topic; quarantined messages are written beside the run."""
-    valid, quarantine = transactions_from_topic(read_table(spark, data_dir, "tx_messages"))
-    quarantine.write.mode("errorifexists").parquet(scratch_path(spark, "quarantine"))
-    return valid
+    """Type the recorded topic once, into a folder for valid and one for quarantined messages."""
+    typed = typed_transactions(read_table(spark, data_dir, "tx_messages"))
+    out = scratch_path(spark, "typed-topic")
+    typed.write.partitionBy("valid").parquet(out)
+    return (spark.read.schema(typed.schema).parquet(out).where("valid")
+            .select("partition", "offset", *SALES_COLUMNS))
