@@ -49,6 +49,28 @@ def bfs_hops(edges: DataFrame, source: str, max_hops: int | None = None) -> Data
     return visited
 
 
+def shortest_distances(edges: DataFrame, source: str) -> DataFrame:
+    """Least total ``distance`` from ``source`` to every vertex it reaches, over any number of edges.
+
+    Each step extends only the ways that the step before improved, and keeps an extended way if it is
+    shorter than the best one known. It ends when nothing improves, after at most as many steps as the
+    longest of the shortest ways has edges. ``edges`` is (src, dst, distance); distances must not be negative.
+    Columns: id, distance; the source has 0.
+    """
+    legs = edges.groupBy("src", "dst").agg(F.min("distance").alias("leg")).checkpoint()
+    best = edges.sparkSession.createDataFrame([(source, 0)], "id string, distance bigint")
+    improved = best
+    while not improved.isEmpty():
+        ways = (improved.join(legs, improved["id"] == legs["src"])
+                        .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("distance") + F.col("leg")).alias("way")))
+        both = best.join(ways, "id", "full").select(
+            "id", F.least("distance", "way").alias("distance"),
+            F.coalesce(F.col("way") < F.col("distance"), F.col("distance").isNull()).alias("improved")).checkpoint()
+        best = both.drop("improved")
+        improved = both.where("improved").drop("improved")
+    return best
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected connected components labelled by their smallest vertex id.
 

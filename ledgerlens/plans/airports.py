@@ -6,18 +6,18 @@ distance, cancellation and repeats do not matter. Airports are identified by the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.graph import bfs_hops, connected_components, pagerank
+from ledgerlens.operators.graph import bfs_hops, connected_components, pagerank, shortest_distances
 from ledgerlens.sources import read_table
 from ledgerlens.session import shared_dir
 
 
-def route_edges(fl: DataFrame) -> DataFrame:
-    """Directed (src, dst) pairs of flown routes, with both airports known."""
+def route_edges(fl: DataFrame, *more: Column) -> DataFrame:
+    """Directed (src, dst) pairs of flown routes and ``more`` columns; airports may be missing."""
     return fl.select(F.col("ORIGIN_AIRPORT").alias("src"),
-                     F.col("DESTINATION_AIRPORT").alias("dst"))
+                     F.col("DESTINATION_AIRPORT").alias("dst"), *more)
 
 
 def busiest_origin(fl: DataFrame) -> str | None:
@@ -50,6 +50,22 @@ def airport_pagerank(fl: DataFrame) -> DataFrame:
     return pagerank(route_edges(fl)).select(F.col("id").alias("airport"), "rank")
 
 
+def quietest_origin(fl: DataFrame) -> str | None:
+    """The origin airport with fewest flights (ties to the smallest code)."""
+    row = (fl.where(F.col("ORIGIN_AIRPORT").isNotNull()).groupBy("ORIGIN_AIRPORT").count()
+             .orderBy("count", "ORIGIN_AIRPORT").first())
+    return row[0] if row else None
+
+
+def shortest_route_miles(fl: DataFrame, source: str) -> DataFrame:
+    """Fewest miles from ``source`` to every airport that can be reached, changing planes at will.
+
+    A pair flown with several distances counts with the shortest. Columns: airport, miles.
+    """
+    legs = route_edges(fl.where("DISTANCE >= 0"), F.col("DISTANCE").cast("bigint").alias("distance")).dropna()
+    return shortest_distances(legs, source).select(F.col("id").alias("airport"), F.col("distance").alias("miles"))
+
+
 _EDGES_SQL = """
 e AS (SELECT DISTINCT ORIGIN_AIRPORT AS s, DESTINATION_AIRPORT AS d FROM flight_records
       WHERE ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL)"""
@@ -91,3 +107,13 @@ def airport_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     return airport_pagerank(_fl(spark, data_dir))
+
+
+def shortest_route_miles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles from the quietest origin airport; no rows if no flight has an origin."""
+    shared_dir(spark)
+    fl = _fl(spark, data_dir)
+    source = quietest_origin(fl)
+    if source is None:
+        return spark.createDataFrame([], "airport string, miles bigint")
+    return shortest_route_miles(fl, source)

@@ -26,6 +26,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions import (
     exact,
@@ -40,7 +41,9 @@ from ledgerlens.functions import (
 )
 from ledgerlens.operators import rank_within, top_k, top_k_per_group
 from ledgerlens.sources import read_table
-from ledgerlens.session import scratch_path, shared_dir
+from ledgerlens.sources.csv import read_csv_typed
+from ledgerlens.session import scratch_path
+from ledgerlens.sources.tables import stored
 
 # Months of the holiday season report: January, November and December.
 SEASON_MONTHS = (1, 11, 12)
@@ -502,10 +505,10 @@ def _long(df: DataFrame, report: str, period: str | None, item_cols: list[str],
 def retail_reports(tx: DataFrame, sub_category: str = "mobile", k: int = 5) -> dict[str, DataFrame]:
     """Every retail report computed from one rolled-up base of ``tx``.
 
-    The base is written to the shared checkpoint folder (``checkpoint()``), so the raw lines are
-    scanned and shuffled once, and a lost executor recomputes nothing upstream of the base.
+    The base is written as Parquet to the shared folder, so the raw lines are scanned and shuffled
+    once, each report reads only its own columns, and a lost executor recomputes nothing before the base.
     """
-    base = monthly_base(tx).checkpoint()
+    base = stored(monthly_base(tx), scratch_path(tx.sparkSession, "monthly-base"))
     p = {"view": ROLLED}
     return {
         "transactions": base.agg(F.sum("lines").alias("rows")),
@@ -630,7 +633,6 @@ def approx_distinct_customers_by_month_job(spark: SparkSession, data_dir: str) -
 
 
 def retail_report_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)  # the base is checkpointed into the shared folder
     return retail_report_suite(_tx(spark, data_dir))
 
 
@@ -647,7 +649,10 @@ TX_SCHEMA = ("ProductCode STRING, Description STRING, Brand STRING, Category STR
 EXPORT_CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                       "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
                       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                      "multiLine": "true", "nullValue": "\\N"}
+                      "multiLine": "true"}
+# Missing values are written as nothing and empty texts as "". The reader tells them apart only if its
+# marker for missing values is a text that no field holds.
+READ_NULL = {"nullValue": "\0"}
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -672,11 +677,15 @@ def consolidate_transactions(exports: list[DataFrame], out: str,
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV export with the transaction columns in order, under its own column names."""
-    names = spark.read.csv(path, header=True).columns
-    typed = spark.createDataFrame([], TX_SCHEMA).schema
-    rows = spark.read.schema(typed).options(timeZone="UTC").csv(path, header=True, escape='"', multiLine=True)
-    return rows.toDF(*names)
+    """The transaction columns of a headered CSV export, in any order; malformed lines are skipped.
+
+    A header may write a name with spaces and in other letter case, such as 'Product Code'.
+    """
+    columns = {f.name.lower(): f for f in StructType.fromDDL(TX_SCHEMA)}
+    names = normalize_headers(spark.read.csv(path, header=True)).columns
+    rows = read_csv_typed(spark, path, StructType([columns[n.lower()] for n in names]), timeZone="UTC", multiLine=True,
+                          **READ_NULL)
+    return rows.select(*[f.name for f in columns.values()])
 
 
 def consolidate_exports(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
@@ -685,6 +694,17 @@ def consolidate_exports(spark: SparkSession, paths: list[str], out: str) -> Data
     return read_consolidated(spark, out)
 
 
+def category_sales(tx: DataFrame) -> DataFrame:
+    """What each category sold: lines, units, exact revenue and the first and last sale.
+
+    Columns: category, lines, units, revenue, first_sale, last_sale.
+    """
+    return tx.groupBy(F.col("Category").alias("category")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("units"),
+        exact_sum(F.col("TransactionAmount")).alias("revenue"), F.min("InvoiceDate").alias("first_sale"),
+        F.max("InvoiceDate").alias("last_sale"))
+
+
 def reduce_union(frames: list[DataFrame]) -> DataFrame:
     """Positional union that keeps duplicates."""
     out = frames[0]
@@ -695,7 +715,7 @@ def reduce_union(frames: list[DataFrame]) -> DataFrame:
 
 def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
     """Read a consolidated export back with the transaction schema, in the order of its dates."""
-    rows = spark.read.schema(TX_SCHEMA).options(**EXPORT_CSV_OPTIONS).csv(path)
+    rows = spark.read.schema(TX_SCHEMA).options(**EXPORT_CSV_OPTIONS, **READ_NULL).csv(path)
     return rows.orderBy(F.col("InvoiceDate").asc_nulls_first())
 
 

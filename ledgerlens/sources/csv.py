@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 QUOTED = {"sep": ",", "quote": '"', "escape": '"'}
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
     """Typed rows of a headered CSV; lines with too few or too many fields or a value that
-    does not fit its column are dropped."""
+    does not fit its column are dropped. ``options`` are further options of Spark's CSV reader."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
     wide = StructType(list(schema.fields)).add("_corrupt", "string")
-    rows = spark.read.schema(wide).options(**QUOTED, columnNameOfCorruptRecord="_corrupt").csv(
+    rows = spark.read.schema(wide).options(**QUOTED, columnNameOfCorruptRecord="_corrupt", **options).csv(
         path, header=True, enforceSchema=True, mode="PERMISSIVE")
     # Spark notices a bad value only in columns that a query reads. This condition, which always
     # holds, makes every query read all of them.

@@ -8,3 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; columns are pruned and filters pushed at scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` as Parquet and read back.
+
+    Later steps read only the columns they use, and a lost executor repeats nothing from before it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import utc_date
 from ledgerlens.operators import keep_rows, top_k_per_group
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import read_table
@@ -230,6 +231,31 @@ def event_time_revenue(messages: DataFrame, minutes: int = WINDOW_MINUTES,
     return agg.select(window_start(), F.col("revenue").cast("double").alias("revenue"))
 
 
+def closed_day_sales(messages: DataFrame, lateness: str = "1 day") -> DataFrame:
+    """Units and exact revenue per UTC day of the sale, for topics without end.
+
+    Run it in append mode: a day comes out once, when it ended at least ``lateness`` before the latest sale
+    seen, and its state is dropped then. Messages that come later than that may be left out.
+    Columns: day, units, revenue.
+    """
+    f = F.col("f")
+    units, revenue, time = M.int_field(f, M.QUANTITY), M.decimal_field(f, M.AMOUNT), M.utc_time(M.field_at(f, M.INVOICE_DATE))
+    rows = valid_lines(messages, units.isNotNull() & revenue.isNotNull() & time.isNotNull())
+    days = (rows.select(time.alias("event_time"), units.alias("units"), revenue.alias("revenue"))
+                .withWatermark("event_time", lateness).groupBy(window_of(F.col("event_time"), 24 * 60))
+                .agg(F.sum("units").alias("units"), F.sum("revenue").cast("double").alias("revenue")))
+    return days.select(utc_date(F.col("window.start")).alias("day"), "units", "revenue")
+
+
+CLOSED_DAY_SCHEMA = "day DATE, units BIGINT, revenue DOUBLE"
+
+
+def closed_day_pass(spark: SparkSession, topic_path: str, root: str) -> DataFrame:
+    """Report the days that are closed by now; later passes with the same ``root`` add only new ones."""
+    run_to_sink(closed_day_sales(read_topic(spark, topic_path)), f"{root}/sink", f"{root}/checkpoint", "append")
+    return read_sink(spark, f"{root}/sink", CLOSED_DAY_SCHEMA, "append")
+
+
 # ---------------------------------------------------------------------------------------------
 # Runners: replay a recorded topic (a Parquet table of messages) through the streaming job.
 # ---------------------------------------------------------------------------------------------
@@ -350,6 +376,10 @@ def stream_event_time_revenue_job(spark: SparkSession, data_dir: str) -> DataFra
                   output_mode="update", key=["window_start"])
 
 
+def stream_closed_day_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return closed_day_pass(spark, _topic_path(data_dir), scratch_path(spark, "closed-days"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Expected-result SQL over the recorded topic table, for DuckDB
 # ---------------------------------------------------------------------------------------------

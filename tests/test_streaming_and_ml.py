@@ -117,7 +117,7 @@ def test_price_model_beats_mean_and_label_is_not_a_feature(spark, sf001, tmp_dir
                   .agg(F.sqrt(F.avg(F.pow(F.col("price") - train_mean, 2)))).first()[0])
     assert metrics["test"].rmse <= 0.5 * mean_rmse
     assert "price" not in run.model.stages[-1].stages[0].getInputCols()
-    scored = diamonds.scored_test_rows(run)
+    scored = diamonds.scored_test_rows(run.scored)
     acc = {r.verdict: r.rows for r in diamonds.prediction_accuracy(scored).collect()}
     bias = {r.direction: r.rows for r in diamonds.prediction_bias(scored).collect()}
     assert sum(acc.values()) == sum(bias.values()) == metrics["test"].rows
