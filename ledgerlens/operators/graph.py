@@ -109,7 +109,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     The fixed point r = (1-d)/N + d * (M^T r + (dangling . r)/N) is proportional to the
     solution x of x = 1 + d * M^T x, which needs no global sum per step. One step is one join
     of x with the weighted edges and one aggregate over the pushed mass plus a unit row per
-    vertex; x is normalised to sum 1 at the end. Every ``steps_per_check`` steps the state is
+    vertex; x is normalised to sum 1 at the end. It starts at its mean, 1/(1-d) where no vertex is dangling:
+    the total is what converges slowest, and so it is right from the start. Every ``steps_per_check`` steps the state is
     checkpointed and the largest relative change (one scalar) decides convergence; the
     remaining error is below ``tol * d / (1 - d)`` relative.
     Columns: id, rank.
@@ -120,7 +121,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
                  .select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
                  .checkpoint())
     units = vertices_of(e).select("id", F.lit(1.0).alias("mass")).checkpoint()
-    x = units.select("id", F.col("mass").alias("x"))
+    x = units.select("id", (F.col("mass") / (1 - damping)).alias("x"))
     done = 0
     while done < max_iter:
         prev = x
