@@ -10,7 +10,8 @@ Kinds of spans, in the order in which equal starts are listed:
 ``access``   ``AKIA`` and capitals or digits, 18 or more characters
 ``hex``      16 or more lower-case hexadecimal digits
 ``checked``  a prefixed token whose last six characters are the checksum of the rest
-``key``      the header of a private key block
+``key``      a private key block, from its first line to its last; if the last line is missing, to
+             the end of the encoded lines
 """
 
 from __future__ import annotations
@@ -37,7 +38,16 @@ ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CHECKED = re.compile(r"(?:gh[pousr]|npm)_([0-9A-Za-z]{30})([0-9A-Za-z]{6})(?![0-9A-Za-z])")
-KEY = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY-----")
+KEY = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
+KEY_END = re.compile(r"-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
+# Lines of a key without an end; they may be quoted, joined by blanks or hold escaped line breaks.
+KEY_LINES = re.compile(r"""(?:
+    (?:[\s"'>+,;]|\\[nrt])*
+    (?:(?:Proc-Type|DEK-Info|Version|Comment|MessageID|Hash|Charset):[^\r\n\\]*
+      |[A-Za-z0-9+/]{16,}={0,2}|[A-Za-z0-9+/]+={1,2}(?![A-Za-z0-9+/=]))
+    |["'+,;\x20\t]*(?:\r?\n|(?:\\r)?\\n)["'>\x20\t]*            # a shorter line has nothing else on it
+    =?[A-Za-z0-9+/]+={0,2}(?=["'+,;\x20\t]*(?:[\r\n\\]|\Z))
+    )*""", re.ASCII | re.VERBOSE)
 
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -65,6 +75,13 @@ def token_checksum(body: str) -> str:
     return digits
 
 
+def key_end(text: str, start: int) -> int:
+    """Where the private key ends whose first line ends at ``start``."""
+    following = text.find("-----BEGIN ", start)
+    end = KEY_END.search(text, start, following if following >= 0 else len(text))
+    return end.end() if end else KEY_LINES.match(text, start).end()
+
+
 def match_at(text: str, start: int, kind: str) -> int:
     """Where a match of ``kind`` that starts at ``start`` ends, and whether it counts.
 
@@ -75,7 +92,9 @@ def match_at(text: str, start: int, kind: str) -> int:
     found = pattern.match(text, start)
     if not found:
         return 0
-    counts = (kind == "key" or kind == "assign" and len(found[1]) >= 12
+    if kind == "key":
+        return key_end(text, found.end())
+    counts = (kind == "assign" and len(found[1]) >= 12
               or kind == "access" and found.end() - start >= 18
               or kind == "checked" and token_checksum(found[1]) == found[2])
     return found.end() if counts else -found.end()
