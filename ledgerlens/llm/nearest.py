@@ -4,6 +4,10 @@ Both halves of a vector are quantised on their own, so K centroids per half addr
 A query walks the centroid pairs by summed distance with a heap until the cells it has seen hold
 a given share of the index, and the vectors in them are ranked by the exact inner product.
 
+Long vectors have the largest inner products but lie far from a query. The index therefore gives
+each vector one more coordinate that brings all of them to the length of the longest, and queries
+a zero there: the nearest entries are then those with the largest inner products.
+
 Equal vectors are one entry, which keeps only as many ids as a result can hold. Entries are dealt
 into blocks of neighbouring cells and queries into blocks of bounded size; a query goes only to
 the blocks that hold cells it visits. No task sees more than one block of each.
@@ -52,6 +56,12 @@ def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids ** 2).sum(1)[None] - 2 * points @ centroids.T
 
 
+def levelled(points: np.ndarray, longest: float) -> np.ndarray:
+    """The points with one more coordinate, which brings each to the length ``longest``."""
+    rest = np.sqrt(np.maximum(longest ** 2 - (points ** 2).sum(1), 0))
+    return np.hstack([points, rest[:, None]])
+
+
 def walk_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> list[int]:
     """Cells by summed distance of their two centroids until they hold ``wanted`` entries."""
     rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
@@ -97,13 +107,14 @@ def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 20 = 0", k:
     rows = rows.where(F.size("vector") == width)
 
     fitted = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toPandas()
-    points = np.stack(fitted["vector"].to_numpy())
+    longest = rows.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))).first()[0]
+    points = levelled(np.stack(fitted["vector"].to_numpy()), longest)
     left, right = fit_centroids(points[:, :half], centroids), fit_centroids(points[:, half:], centroids)
     columns = len(right)
 
     @F.pandas_udf("int")
     def cell_of(vector: pd.Series) -> pd.Series:
-        x = np.stack(vector.to_numpy())
+        x = levelled(np.stack(vector.to_numpy()), longest)
         return pd.Series(distances(x[:, :half], left).argmin(1) * columns + distances(x[:, half:], right).argmin(1))
 
     # Of equal vectors only the k + 1 smallest ids can be in a result, the query's own being one.
@@ -133,6 +144,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 20 = 0", k:
         grid = sizes.reshape(len(left), columns)
         for batch in batches:
             x = np.stack(batch["vector"].to_numpy()) if len(batch) else np.empty((0, width))
+            x = np.hstack([x, np.zeros((len(x), 1))])
             near, far = distances(x[:, :half], left), distances(x[:, half:], right)
             out = []
             for i, (query, vector, part) in enumerate(zip(batch["vec_id"], batch["vector"], batch["query_block"])):

@@ -82,3 +82,15 @@ def test_recall_ties_and_unusable_vectors(spark):
     assert hits >= 0.9 * 20 * len(found)
     assert nearest.nearest_neighbours(frame.where("vec_id >= 2000")).count() == 0
     assert nearest.nearest_neighbours(frame.where("vec_id in (0, 3)")).count() == 1
+
+
+@pytest.mark.parametrize("spread", [0.5, 1.0])
+def test_recall_with_differing_lengths(spark, spread):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(3000, 32))
+    vectors *= np.exp(spread * rng.normal(size=(3000, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(frame, centroids=16).collect()}
+    exact = {(q, int(i)) for q in range(0, 3000, 20)
+             for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]}
+    assert len(found & exact) >= 0.9 * len(exact)
