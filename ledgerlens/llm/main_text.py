@@ -28,12 +28,15 @@ LEAST_SHARE = 0.5
 # Elements whose content is never main text.
 LEFT_OUT = frozenset("""nav footer aside form script style noscript template button select textarea
     svg iframe object title dialog menu canvas audio video""".split())
-# Words in class, id or role that mark an element as no part of the article.
+# Names in class, id or role that mark an element as no part of the article.
 MARKS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion
     nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead banner cookie cookies consent
     notice notification popup modal overlay newsletter subscribe signup login comment comments disqus
     related recommended share sharing social widget skip complementary contentinfo""".split())
 COMMENTS = frozenset(("comment", "comments"))
+# Words that a mark may be joined with, as in "ad-slot"; others change its meaning, as in "has-sidebar".
+SHAPES = frozenset("""area bar block box container inner item items link links list panel posts section slot
+    unit wrap wrapper""".split())
 TELLING = frozenset(("class", "id", "role", "hidden", "aria-hidden", "style"))
 # Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt
@@ -47,13 +50,26 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = frozenset("table ul ol dl div section article main aside nav footer header form body html td th".split())
 
 
+def marked(names: str, marks: frozenset[str]) -> bool:
+    """Whether one of the names, separated by white space, is a mark or is made of marks and shapes alone."""
+    for name in names.split():
+        words = set(re.findall(r"(?<![a-z0-9])[a-z]+", name))
+        if words & marks and words <= marks | SHAPES:
+            return True
+    return False
+
+
 class Element:
-    """An open element: where its text began, and what its subtree's hash is made of."""
+    """An open element: where its text and subtrees began, and what its subtree's hash is made of.
 
-    __slots__ = ("tag", "hidden", "main", "first", "digest")
+    ``marked`` elements are left out by their names unless they turn out to hold the article.
+    """
 
-    def __init__(self, tag: str, hidden: bool, main: bool, first: int):
-        self.tag, self.hidden, self.main, self.first = tag, hidden, main, first
+    __slots__ = ("tag", "hidden", "marked", "main", "first", "first_subtree", "holds_article", "digest")
+
+    def __init__(self, tag: str, hidden: bool, marked: bool, main: bool, first: int, first_subtree: int):
+        self.tag, self.hidden, self.marked, self.main = tag, hidden, marked, main
+        self.first, self.first_subtree, self.holds_article = first, first_subtree, False
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
 
 
@@ -68,9 +84,11 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool]] = []
         self.subtrees: list[tuple[int, int, int]] = []
-        self.open = [Element("", False, False, 0)]
+        self.open = [Element("", False, False, False, 0, 0)]
+        self.articles = 0  # open article elements
         self.text: list[str] = []
         self.muted, self.muted_depth = "", 0  # the inline element whose content is left out
+        self.muted_by_name = False
         self.feed(html)
         self.close()
         while len(self.open) > 1:
@@ -89,38 +107,53 @@ class Page(HTMLParser):
     def pop(self) -> None:
         self.flush()
         done = self.open.pop()
-        self.open[-1].digest.update(done.digest.digest())
+        above = self.open[-1]
+        above.digest.update(done.digest.digest())
+        self.articles -= done.tag == "article"
+        if done.marked and not done.holds_article:
+            del self.blocks[done.first:], self.subtrees[done.first_subtree:]
+        elif not done.hidden:
+            # An article inside another one is a comment or a teaser.
+            above.holds_article |= (done.holds_article or done.tag in ("main", "h1")
+                                    or done.tag == "article" and not self.articles)
         prose = done.main and done.tag in PROSE or done.tag in ("article", "main", "body", "html")
         if not done.hidden and not prose and len(self.blocks) > done.first:
             key = int.from_bytes(done.digest.digest(), "big", signed=True)
             self.subtrees.append((key, done.first, len(self.blocks)))
 
-    def left_out(self, tag: str, attrs: list) -> bool:
-        """Whether the element is by its name or attributes no part of the article."""
+    def left_out(self, tag: str, attrs: dict[str, str]) -> bool:
+        """Whether the element is by its tag, role or visibility no part of the article."""
         if tag in LEFT_OUT or tag == "header" and not self.open[-1].main:
             return True
-        named = {name: (value or "").lower() for name, value in attrs if name in TELLING}
-        if not named or tag in ("html", "body", "main"):
+        if not attrs or tag in ("html", "body", "main"):
             return False
-        words = set(re.findall(r"[a-z]+", " ".join(named.get(a, "") for a in ("class", "id", "role"))))
-        return (bool(words & (COMMENTS if tag == "article" else MARKS)) or "hidden" in named
-                or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", ""))
+        return (marked(attrs.get("role", ""), COMMENTS if tag == "article" else MARKS) or "hidden" in attrs
+                or attrs.get("aria-hidden") == "true" or "display:none" in attrs.get("style", "").replace(" ", ""))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.muted_by_name and tag in ("article", "main", "h1"):
+            self.muted = ""
         if self.muted:
             self.muted_depth += tag == self.muted
-        elif tag in VOID:
+            return
+        if tag in VOID:
             self.text.append(" ")
             if tag == "hr":
                 self.flush()
-        elif tag in BLOCKS:
+            return
+        telling = {name: (value or "").lower() for name, value in attrs if name in TELLING}
+        names = f"{telling.get('class', '')} {telling.get('id', '')}" if telling else ""
+        by_name = (tag not in ("html", "body", "main")
+                   and marked(names, COMMENTS if tag == "article" else MARKS))
+        if tag in BLOCKS:
             self.flush()
             self.end_implied(tag)
             above = self.open[-1]
-            self.open.append(Element(tag, above.hidden or self.left_out(tag, attrs),
-                                     above.main or tag in ("article", "main"), len(self.blocks)))
-        elif self.left_out(tag, attrs):
-            self.muted, self.muted_depth = tag, 1
+            self.open.append(Element(tag, above.hidden or self.left_out(tag, telling), by_name,
+                                     above.main or tag in ("article", "main"), len(self.blocks), len(self.subtrees)))
+            self.articles += tag == "article"
+        elif (hidden := self.left_out(tag, telling)) or by_name:
+            self.muted, self.muted_depth, self.muted_by_name = tag, 1, not hidden
 
     def end_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and an item the item before it."""

@@ -18,6 +18,18 @@ def test_main_text_of_one_page():
     assert main_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_names_hide_only_what_they_name():
+    for name in ("content has-sidebar", "no-sidebar", "social-policy", "menu-open"):
+        assert main_text.main_text(f'<div class="{name}"><p>One</p><p>Two</p></div>') == "One\n\nTwo"
+    for name in ("sidebar", "left ad", "ad-slot", "ad-300x250", "cookie-notice", "comment-list"):
+        assert main_text.main_text(f'<div><div class="{name}"><p>x</p></div><p>One</p></div>') == "One"
+    for tag in ("article", "main", "h1"):
+        for around in ("div", "span"):
+            assert main_text.main_text(f'<{around} class="banner"><{tag}>One</{tag}></{around}>') == "One"
+    comments = '<div class="comments"><article class="comment"><p>x</p></article><article><p>y</p></article></div>'
+    assert main_text.main_text(f"<article><p>One</p>{comments}</article>") == "One"
+
+
 def test_templates_go_and_copied_articles_stay(spark):
     rows = [(i, f"http://Host.example/{i}", f"<div><div>Our site promises</div><p>Story {i} told.</p></div>") for i in range(20)]
     rows += [(100 + i, f"http://copies.example/{i}", "<article><p>The same article.</p></article>") for i in range(20)]
