@@ -1,10 +1,13 @@
 """Main text of web pages, with site templates removed.
 
 A first pass hashes the element subtrees of every page; Spark counts on how many pages of a host
-each one occurs. Subtrees that recur on most pages of a host are its template: a second pass
-leaves them out, along with what markup itself marks as navigation, adverts, forms, notices,
-comments or code. Paragraphs, headings and lists of an article are never taken for a template,
-so a text that many pages copy stays whole.
+each one occurs. Subtrees that recur on many pages of a host are templates, however large the host
+is, since its sections and languages may each have their own. A second pass leaves them out, along
+with what markup itself marks as navigation, adverts, forms, notices, comments or code.
+
+A text that many pages copy stays whole: pages with the same text count as one, paragraphs,
+headings and lists of an article are never taken for a template, and an article keeps all its
+blocks when nothing but headings would be left of it.
 """
 
 from __future__ import annotations
@@ -21,9 +24,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.rows import written
 from ledgerlens.sources.tables import read_table
 
-#: A subtree is a template when it is on so many pages of a host, and on this share of them.
+#: A subtree is a template when it is on so many pages of a host that differ in their text.
 LEAST_PAGES = 10
-LEAST_SHARE = 0.5
 
 # Elements whose content is never main text.
 LEFT_OUT = frozenset("""nav footer aside form script style noscript template button select textarea
@@ -44,6 +46,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table tbody thead tr td th figure".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open element before them, and elements that keep those outside open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}}
@@ -76,13 +79,14 @@ class Element:
 class Page(HTMLParser):
     """Reads one page into blocks of text and the subtrees they stand in.
 
-    ``blocks`` holds for each block its text and whether it is in an article or main element;
+    ``blocks`` holds for each block its text, whether it is in an article or main element, and
+    whether it is a heading;
     ``subtrees`` the hash of each closed element that may be a template, and its range of blocks.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, bool, bool]] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self.open = [Element("", False, False, False, 0, 0)]
         self.articles = 0  # open article elements
@@ -102,7 +106,7 @@ class Page(HTMLParser):
             here = self.open[-1]
             here.digest.update(block.encode("utf-8", "replace"))
             if not here.hidden:
-                self.blocks.append((block, here.main))
+                self.blocks.append((block, here.main, here.tag in HEADINGS))
 
     def pop(self) -> None:
         self.flush()
@@ -191,47 +195,53 @@ def main_text(html: str, templates: frozenset[int] = frozenset()) -> str:
     """The page's main text, blocks joined by an empty line; ``templates`` are subtrees to leave out."""
     page = Page(html)
     gone = {i for key, first, stop in page.subtrees if key in templates for i in range(first, stop)}
-    kept = [block for i, block in enumerate(page.blocks) if i not in gone]
-    if any(main for _, main in kept):
-        kept = [block for block in kept if block[1]]
-    return "\n\n".join(text for text, _ in kept)
+    article = [i for i, (_, main, _) in enumerate(page.blocks) if main]
+    if all(i in gone or page.blocks[i][2] for i in article):
+        gone.difference_update(article)
+    return "\n\n".join(page.blocks[i][0] for i in article or range(len(page.blocks)) if i not in gone)
 
 
 def host_of(url_col: str = "url"):
     return F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url_col}`"), F.lit("")), r"://([^/?#]*)", 1))
 
 
-def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html",
-                   least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """Per host the hashes of the subtrees that recur on most of its pages."""
+def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """For each host and ``content`` the hashes of the templates in it; a page without any has no row.
+
+    ``pages`` has the columns host, content (a hash of the html) and html.
+    """
     def subtree_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [list({key for key, _, _ in Page(html).subtrees} | {0})
-                    for html in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))],
-                                             ["host", "subtrees"])
-
-    rows = pages.select(host_of(url_col).alias("host"), F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"))
-    # Every page also has the subtree 0, whose count is the host's number of pages.
-    counts = (rows.mapInArrow(subtree_batches, "host string, subtrees array<long>")
-              .select("host", F.explode("subtrees").alias("subtree"))
-              .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages))
-    counts = written(counts, "subtree-counts")
-    totals = counts.where("subtree = 0").select("host", F.col("n").alias("pages"))
-    return (counts.where("subtree <> 0").join(totals, "host").where(F.col("n") >= least_share * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+            texts, keys = [], []
+            for html in batch.column(2).to_pylist():
+                page = Page(html)
+                text = "\n".join(block[0] for block in page.blocks).encode("utf-8", "replace")
+                texts.append(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True))
+                keys.append(list({key for key, _, _ in page.subtrees}))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(texts, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["host", "content", "text", "subtrees"])
+
+    found = written(pages.select("host", "content", "html")
+                    .mapInArrow(subtree_batches, "host string, content long, text long, subtrees array<long>")
+                    .select("host", "content", "text", F.explode("subtrees").alias("subtree")), "page-subtrees")
+    templates = written(found.groupBy("host", "subtree").agg(F.countDistinct("text").alias("n"))
+                        .where(F.col("n") >= least_pages).select("host", "subtree"), "host-templates")
+    return found.join(templates, ["host", "subtree"]).groupBy("host", "content").agg(
+        F.collect_set("subtree").alias("templates"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+                      least_pages: int = LEAST_PAGES) -> DataFrame:
     """One row per page: page_id, url, the main text and its length in code points.
 
     A page without html or without main text gets an empty text. Repeated rows and null ids are
     returned as they come; pages without an address form one host.
     """
-    templates = written(host_templates(pages, url_col, html_col, least_pages, least_share), "host-templates")
     rows = pages.select(F.col(f"`{id_col}`").cast("long").alias("page_id"), F.col(f"`{url_col}`").alias("url"),
                         F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"), host_of(url_col).alias("host"))
+    rows = rows.withColumn("content", F.xxhash64("html"))
+    templates = written(page_templates(rows, least_pages), "page-templates")
 
     def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,8 +251,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    # The planner broadcasts the templates when their files are small and splits hot hosts otherwise.
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "templates").mapInArrow(
+    # The planner broadcasts the templates when their files are small and splits hot pages otherwise.
+    return rows.join(templates, ["host", "content"], "left").select("page_id", "url", "html", "templates").mapInArrow(
         text_batches, "page_id long, url string, text string, n_chars long")
 
 

@@ -42,6 +42,21 @@ def test_templates_go_and_copied_articles_stay(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_each_section_of_a_host_has_its_own_templates(spark):
+    rows = [(i, f"http://host.example/{i % 4}/{i}",
+             f"<div><div>All about section {i % 4}</div><p>Story {i} told.</p></div>") for i in range(80)]
+    rows += [(100 + i, f"http://host.example/a/{i}",
+              f"<article><p>Article {i}.</p><div>Read more of our articles</div></article>") for i in range(12)]
+    # One page under many addresses, and one article in pages that differ around it.
+    rows += [(200 + i, f"http://host.example/?s={i}", "<div><p>The same page.</p></div>") for i in range(12)]
+    rows += [(300 + i, f"http://host.example/b/{i}", f"<p>Page {i}</p><article><h1>Title</h1><div><p>Copied.</p></div></article>")
+             for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert found == ({i: f"Story {i} told." for i in range(80)} | {100 + i: f"Article {i}." for i in range(12)}
+                     | {200 + i: "The same page." for i in range(12)} | {300 + i: "Title\n\nCopied." for i in range(12)})
+
+
 URLS = [
     (1, "https://www.CheapPillsOnline.net/a"), (2, None), (3, "no scheme"), (4, "x://notexample.org/es/1"),
     (5, "http://a.example.org/es/?x"), (6, "http://example.org/en/12"), (7, "https://freecasinobonus.biz"),
