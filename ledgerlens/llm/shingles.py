@@ -32,20 +32,24 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """One hash per word of the text, A-Z lower-cased; words are cut at ASCII white space."""
-    lower, found, start = text.lower(), [], 0
-    while start < len(lower):
-        stop = min(start + PIECE, len(lower))
-        if stop < len(lower):  # cut a long text at white space; a single longer word stays in pieces
-            blank = max(lower.rfind(b, start, stop) for b in (b" ", b"\n", b"\t", b"\r", b"\x0b", b"\x0c"))
-            stop = blank if blank > start else stop
-        raw = np.frombuffer(lower, np.uint8, stop - start, start)
+    lower, found = text.lower(), []
+    open_sum = open_length = np.empty(0, np.uint64)  # of a word that goes on in the next piece
+    for start in range(0, len(lower), PIECE):
+        raw = np.frombuffer(lower, np.uint8, min(PIECE, len(lower) - start), start)
         gaps = np.concatenate([[True], SPACE[raw], [True]])
         edges = np.flatnonzero(gaps[1:] != gaps[:-1])
         begins, ends = edges[::2], edges[1::2]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * UP[:len(raw)])])
-        found.append(mix((sums[ends] - sums[begins]) * DOWN[begins] + (ends - begins).astype(np.uint64)))
-        start = stop
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        sums, lengths = (sums[ends] - sums[begins]) * DOWN[begins], (ends - begins).astype(np.uint64)
+        if len(open_sum) and not SPACE[raw[0]]:
+            sums[:1] = open_sum + sums[:1] * np.uint64(pow(BASE, int(open_length[0]), 1 << 64))
+            lengths[:1] += open_length
+        else:
+            sums, lengths = np.concatenate([open_sum, sums]), np.concatenate([open_length, lengths])
+        done = len(sums) - (not SPACE[raw[-1]])
+        found.append(mix(sums[:done] + lengths[:done]))
+        open_sum, open_length = sums[done:], lengths[done:]
+    return np.concatenate([*found, mix(open_sum + open_length)])
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:

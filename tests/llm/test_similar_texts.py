@@ -88,3 +88,14 @@ def test_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 6, 7, 8, 9, 10, None}
     assert similar_texts.similar_texts(no_docs).count() == similar_texts.keep_one_of_similar(no_docs).count() == 0
+
+
+def test_a_word_longer_than_a_piece_is_one_word():
+    run = b"xyz" * shingles.PIECE
+    hashes = shingles.word_hashes(b"a b c " + run)
+    assert len(hashes) == 4 and len(shingles.shingle_set(b"a b c " + run, 4)) == 1
+    for before in (b"", b"other words ", b" " * (shingles.PIECE - 1), b"w " * shingles.PIECE):
+        assert shingles.word_hashes(before + run + b" end")[-2] == hashes[-1]
+    assert shingles.word_hashes(run + b"x")[0] != hashes[-1]
+    exact = b"v" * shingles.PIECE  # ends where the piece does
+    assert shingles.word_hashes(exact + b" v").tolist() == [*shingles.word_hashes(exact), *shingles.word_hashes(b"v")]
