@@ -15,7 +15,7 @@ from ledgerlens.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in an identified language, with evidence from their web pages."""
+    """Keep documents that are text in some language, with evidence from their web pages."""
     return language.keep_identified(docs, read_table(spark, data_dir, "pages"))
 
 

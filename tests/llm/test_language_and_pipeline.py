@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import language
@@ -44,6 +45,17 @@ def test_evidence_decides_where_the_text_does_not(spark, labelled):
     assert (found[5000], found[5001]) == ("de", "fr")
 
 
+def test_texts_in_rare_or_unknown_languages_stay(spark, labelled):
+    rare = [(2000, "ಕನ್ನಡ ಭಾಷೆಯ ಒಂದು ಸಣ್ಣ ಬರಹ ಇಲ್ಲಿದೆ", "kn", None), (2001, "これは日本語で書かれた短い文章です", None, None),
+            (2002, "— … €", "en", None)]
+    docs = labelled.where("doc_id < 600").unionByName(spark.createDataFrame(rare, labelled.schema))
+    found = {r.doc_id: (r.language, r.accepted) for r in language.identify_languages(docs).collect()}
+    assert found[2000] == ("kn", True) and found[2001][1] and found[2002] == ("none", False)
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    unlabelled = docs.where("doc_id % 20 = 0 or doc_id > 2000").withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.keep_identified(unlabelled, pages).collect()} == {*range(0, 600, 20), 2000, 2001}
+
+
 def test_empty_table(labelled):
     assert language.identify_languages(labelled.limit(0)).count() == 0
 
