@@ -148,6 +148,13 @@ def test_shortest_ways_on_a_small_network(spark):
     assert [tuple(r) for r in shortest_distances(edges, "nowhere").collect()] == [("nowhere", 0)]
 
 
+def test_another_application_trains_anew(spark, sf001, tmp_dir, monkeypatch):
+    d = spark.read.parquet(f"{sf001}/diamond_prices.parquet").limit(300).cache()
+    first = diamonds.scored_rows_of(d, tmp_dir, rounds=1)
+    monkeypatch.setattr(type(spark.sparkContext), "applicationId", "another")
+    assert set(diamonds.scored_rows_of(d, tmp_dir, rounds=1).inputFiles()).isdisjoint(first.inputFiles())
+
+
 def test_scored_prices_are_computed_once_per_table(spark, sf001, tmp_dir):
     d = spark.read.parquet(f"{sf001}/diamond_prices.parquet")
     first = diamonds.scored_rows_of(d, tmp_dir, rounds=2)
