@@ -39,12 +39,18 @@ def old_companies_by_country(co: DataFrame, before: int = 1980) -> DataFrame:
     list is one row, so very large countries should use ``old_companies_by_country_rows``.
     Columns: country, names.
     """
-    rows = old_companies_by_country_rows(co, before)
-    return rows.groupBy("country").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    return _old_companies(co, before).groupBy("country").agg(F.sort_array(F.collect_list("name")).alias("names"))
 
 
 def old_companies_by_country_rows(co: DataFrame, before: int = 1980) -> DataFrame:
-    """Unnested form of ``old_companies_by_country``: one (country, name) row per company."""
+    """Unnested form of ``old_companies_by_country``: one (country, name) row per company.
+
+    Sorted by country and name over ranges of both, so a large country is spread over many tasks.
+    """
+    return _old_companies(co, before).orderBy("country", "name")
+
+
+def _old_companies(co: DataFrame, before: int) -> DataFrame:
     return (listings(co)
             .where((F.col("year_founded") < F.lit(before)) & known_country())
             .select("country", "name"))

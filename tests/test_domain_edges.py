@@ -15,6 +15,13 @@ CO = ("name string, domain string, year_founded int, industry string, size_range
       "total_employee_estimate bigint, line_no bigint")
 
 
+def test_old_company_rows_are_sorted_by_country_and_name(spark):
+    rows = [(f"n{i * 7 % 50:02}", "se" if i % 3 else "no", 1950) for i in range(50)]
+    co = spark.createDataFrame(rows, "name string, country string, year_founded int")
+    found = [tuple(r) for r in companies.old_companies_by_country_rows(co).collect()]
+    assert found == sorted((country, name) for name, country, _ in rows)
+
+
 def test_company_year_bounds_header_and_latest_listing(spark):
     # Company listings made up for the test; one stray header line.
     rows = [("name", "domain", None, "industry", "size_range", "country", "u", None, None, 1),
