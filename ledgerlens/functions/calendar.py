@@ -25,6 +25,12 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_instant(clock: Column) -> Column:
+    """The instant at which clocks in UTC show ``clock``, a timestamp without a time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, clock))
+
+
 def utc_month(ts: Column) -> Column:
     """Month 1-12 of the instant in UTC."""
     return F.month(utc_date(ts))

@@ -1,7 +1,8 @@
-"""Products bought together on one invoice."""
+"""Products bought together on one invoice: pairs and larger sets."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +40,28 @@ WHERE rk <= 5
 
 def also_bought_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return also_bought_products(read_table(spark, data_dir, "retail_tx"))
+
+
+def frequent_baskets(tx: DataFrame, one_in: int = 10_000, at_least: int = 2, smallest: int = 3) -> DataFrame:
+    """Sets of ``smallest`` or more products that one invoice in ``one_in``, and ``at_least`` in all, hold completely.
+
+    Frequent sets are grown from prefix trees of the invoices, each task building the trees of its own share
+    of the products, so sets that are rare are never made. Only invoices with enough products are searched.
+    Columns: products (ascending), invoices.
+    """
+    lines = tx.select("InvoiceNumber", "ProductCode").distinct()
+    total = lines.select("InvoiceNumber").distinct().count()
+    needed = max(at_least, -(-total // one_in))
+    baskets = (lines.groupBy("InvoiceNumber").agg(F.collect_list("ProductCode").alias("items"))
+                    .where(F.size("items") >= smallest).select("items").checkpoint())
+    searched = baskets.count()
+    if searched < needed:
+        return tx.sparkSession.createDataFrame([], "products ARRAY<STRING>, invoices BIGINT")
+    # Half a basket less keeps the share from being rounded up to one more.
+    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / searched).fit(baskets)
+    return model.freqItemsets.where(F.size("items") >= smallest).select(
+        F.array_sort("items").alias("products"), F.col("freq").alias("invoices"))
+
+
+def frequent_baskets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frequent_baskets(read_table(spark, data_dir, "retail_tx"))

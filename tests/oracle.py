@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["retail_tx", "tx_messages", "brand_units_store", "accident_stats", "company_profiles",
           "bus_incidents", "flight_records", "flight_lines", "airline_codes", "film_awards",
-          "diamond_prices"]
+          "diamond_prices", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
