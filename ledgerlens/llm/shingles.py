@@ -10,6 +10,8 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 PIECE = 1 << 20
+#: Bytes from which a word gets a cryptographic hash: sums of powers can agree for long words that are made for it.
+LONG_WORD = 512
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -34,6 +36,15 @@ def word_hashes(text: bytes) -> np.ndarray:
     """One hash per word of the text, A-Z lower-cased; words are cut at ASCII white space."""
     lower, found = text.lower(), []
     open_sum = open_length = np.empty(0, np.uint64)  # of a word that goes on in the next piece
+    open_end = 0
+
+    def finished(sums: np.ndarray, lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        hashes = mix(sums + lengths)
+        for k in np.flatnonzero(lengths >= LONG_WORD):
+            word = lower[int(ends[k]) - int(lengths[k]):int(ends[k])]
+            hashes[k] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "big")
+        return hashes
+
     for start in range(0, len(lower), PIECE):
         raw = np.frombuffer(lower, np.uint8, min(PIECE, len(lower) - start), start)
         gaps = np.concatenate([[True], SPACE[raw], [True]])
@@ -44,12 +55,13 @@ def word_hashes(text: bytes) -> np.ndarray:
         if len(open_sum) and not SPACE[raw[0]]:
             sums[:1] = open_sum + sums[:1] * np.uint64(pow(BASE, int(open_length[0]), 1 << 64))
             lengths[:1] += open_length
-        else:
+        elif len(open_sum):
             sums, lengths = np.concatenate([open_sum, sums]), np.concatenate([open_length, lengths])
+            ends = np.concatenate([[0], ends])
         done = len(sums) - (not SPACE[raw[-1]])
-        found.append(mix(sums[:done] + lengths[:done]))
-        open_sum, open_length = sums[done:], lengths[done:]
-    return np.concatenate([*found, mix(open_sum + open_length)])
+        found.append(finished(sums[:done], lengths[:done], start + ends[:done]))
+        open_sum, open_length, open_end = sums[done:], lengths[done:], start + len(raw)
+    return np.concatenate([*found, finished(open_sum, open_length, np.full(len(open_sum), open_end))])
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:

@@ -12,6 +12,10 @@ To spread the search over a cluster, nodes meet only where they share a shingle
 pair has in common: with all shingles in one fixed order, a link needs a common one among the
 first few of both sets. Rare shingles come first in that order. Groups of near copies are first
 joined to one member each, after which only places where different groups meet need the tree.
+
+Two large groups may just miss each other, so that every pair of their members has to be looked at. These
+pairs are never written: each member of the smaller group visits the larger one once, where a task compares it
+with all members and reports one link at most.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.rows import utf8, without_rows, written
+from ledgerlens.llm.rows import utf8, written
 from ledgerlens.llm.shingles import count_vector, set_id, shingle_set
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.sources.tables import read_table
@@ -37,6 +41,8 @@ LEAF = 32
 BLOCK = 2_048
 #: Shingles that are known to be frequent, at most; which ones they are only affects speed.
 MOST_FREQUENT = 1 << 19
+#: Members of one group that a task holds for visitors; visitors of a larger group go to several tasks.
+HOSTS = 512
 COUNT_WINDOW = 4_000_000
 FILTER_BITS = 1 << 22
 MARKS = 4
@@ -143,16 +149,19 @@ def document_filter(ids: DataFrame) -> bytes:
     return out.tobytes()
 
 
-def verified_links(rows: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of ``pairs`` (a, b) of nodes those whose sets are similar enough, on the full sets.
+def packed_texts(rows: DataFrame, nodes: DataFrame, asked: DataFrame, words: int) -> DataFrame:
+    """Compressed texts of the nodes in ``asked``, each from one of its documents.
 
-    Each node is read from one of its documents. The filter only saves work: what it lets through
-    by chance finds no partner in the joins.
+    The filter only saves work: what it lets through by chance finds no partner in later joins.
     """
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = document_filter(nodes.join(asked, "node", "left_semi"))
     packed = rows.mapInArrow(lambda b: text_batches(b, words, wanted), "node long, packed binary")
-    packed = written(packed.groupBy("node").agg(F.first("packed").alias("packed")), "packed-texts")
+    return written(packed.groupBy("node").agg(F.first("packed").alias("packed")), "packed-texts")
+
+
+def verified_links(rows: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of ``pairs`` (a, b) of nodes those whose sets are similar enough, on the full sets."""
+    packed = packed_texts(rows, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), words)
     both = (pairs.join(packed.select(F.col("node").alias("b"), F.col("packed").alias("text_b")), "b")
             .join(packed.select(F.col("node").alias("a"), F.col("packed").alias("text_a")), "a"))
 
@@ -172,6 +181,53 @@ def verified_links(rows: DataFrame, nodes: DataFrame, pairs: DataFrame, words: i
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "links")
 
 
+def linked_hosts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """For each visitor of a group one member that it links with, if there is any.
+
+    The rows of a group come one after the other, its members (side 0) before the visitors. Overlaps are
+    counted from an inverted list of the members' shingles.
+    """
+    unpack, key, sets, lists = zstandard.ZstdDecompressor(), None, [], None
+    for batch in batches:
+        links = []
+        for host, block, side, node, packed in zip(*(batch.column(i).to_pylist() for i in range(5))):
+            if (host, block) != key:
+                key, sets, lists = (host, block), [], None
+            shingles = shingle_set(unpack.decompress(packed), words)
+            if side == 0:
+                sets.append((node, shingles))
+                continue
+            if lists is None:
+                sizes = np.array([len(own) for _, own in sets])
+                listed = np.concatenate([own for _, own in sets])
+                order = np.argsort(listed, kind="stable")
+                lists = listed[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            first, last = (np.searchsorted(lists[0], shingles, side) for side in ("left", "right"))
+            found = last - first
+            at = np.repeat(last - np.cumsum(found), found) + np.arange(found.sum())
+            common = np.bincount(lists[1][at], minlength=len(sets))
+            near = np.flatnonzero(100 * common >= percent * (sizes + len(shingles) - common))
+            if len(near):
+                links.append(sorted((node, sets[near[0]][0])))
+        yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in range(2)], ["a", "b"])
+
+
+def visited_links(rows: DataFrame, nodes: DataFrame, groups: DataFrame, visits: DataFrame, words: int, percent: int) -> DataFrame:
+    """One link at most for each of ``visits`` (node, host): of a node with any member of another group."""
+    members = nodes.select("node").join(groups, "node", "left").select(F.coalesce("component", "node").alias("host"), "node")
+    members = members.join(visits.select("host").distinct(), "host", "left_semi")
+    blocks = members.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / HOSTS).cast("int").alias("blocks"))
+    hosts = members.join(blocks, "host").select(
+        "host", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), F.lit(0).alias("side"), "node")
+    guests = visits.join(blocks, "host").select(
+        "host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("side"), "node")
+    meeting = written(hosts.unionByName(guests), "visits")
+    packed = packed_texts(rows, nodes, meeting.select("node").distinct(), words)
+    together = (meeting.join(packed, "node").select("host", "block", "side", "node", "packed")
+                .repartition("host", "block").sortWithinPartitions("host", "block", "side"))
+    return written(together.mapInArrow(lambda b: linked_hosts(b, words, percent), "a long, b long"), "links")
+
+
 # ---- The tree --------------------------------------------------------------------------------
 
 def needed_overlap(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -212,9 +268,15 @@ class Members(NamedTuple):
     side: np.ndarray
     node: np.ndarray
     group: np.ndarray
+    weight: np.ndarray  # members of the whole group
     size: np.ndarray
     point: np.ndarray
 
+    def hosts(self, left, right) -> np.ndarray:
+        """Whether the group of ``left`` is visited by that of ``right``: it is larger, or as large and has the larger name."""
+        more, same = self.weight[left] > self.weight[right], self.weight[left] == self.weight[right]
+        return more | same & (self.group[left] > self.group[right])
+
     def part(self, rows) -> Members:
         return Members(*(column[rows] for column in self))
 
@@ -227,6 +289,11 @@ def best_partners(left: np.ndarray, right: np.ndarray, bound: np.ndarray) -> np.
     return np.unique(first % max(len(left), 1))
 
 
+def distinct_rows(rows: np.ndarray) -> np.ndarray:
+    rows = rows[np.lexsort(rows.T)]
+    return rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(1)])[:len(rows)]]
+
+
 def leaf_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
     """Pairs of different groups that may link, in places no larger than a leaf, all at once."""
     lefts, rights, bounds = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
@@ -245,32 +312,42 @@ def leaf_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
         rights.append(right[near])
         bounds.append((bound / (members.size[left] + members.size[right]))[near])
     left, right = np.concatenate(lefts), np.concatenate(rights)
-    if closest:
-        best = best_partners(left, right, np.concatenate(bounds))
-        left, right = left[best], right[best]
-    return np.stack([members.key[left], members.node[left], members.node[right]], 1)
+    if not closest:
+        host, guest = (np.where(members.hosts(left, right), a, b) for a, b in ((left, right), (right, left)))
+        return distinct_rows(np.stack([members.key[left], members.node[guest], members.group[host]], 1))
+    best = best_partners(left, right, np.concatenate(bounds))
+    return np.stack([members.key[left], members.node[left], members.node[right]], 1)[best]
 
 
 def tree_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
     """The same for one larger place, with a tree over its members."""
-    asking, held = members.part(members.side != 1), members.part(members.side != 0)
+    sides = [members.part(members.side != 1), members.part(members.side != 0)]
     found = [np.empty((0, 3), np.int64)]
-    if len(held.node):
+    # Guests look for hosts, so members of two different blocks have to ask each other.
+    both = not closest and (members.side != 2).any()
+    for asking, held in (sides, sides[::-1])[:1 + both]:
+        if not len(held.node):
+            continue
         tree = CountTree(held.point, held.size)
-        for node, group, size, point in zip(asking.node, asking.group, asking.size, asking.point):
+        for node, group, weight, size, point in zip(asking.node, asking.group, asking.weight, asking.size, asking.point):
             near = tree.partners(point, size, percent)
             near = near[held.group[near] != group]
             if closest and len(near) > 1:
                 bound = np.minimum(held.point[near], point).sum(1, dtype=np.int64) / (size + held.size[near])
                 near = near[np.lexsort((held.node[near], -bound))[:1]]
-            found.append(np.stack([np.full(len(near), members.key[0]), np.full(len(near), node), held.node[near]], 1))
+            partners = held.node[near]
+            if not closest:
+                larger = (held.weight[near] > weight) | (held.weight[near] == weight) & (held.group[near] > group)
+                partners = np.unique(held.group[near[larger]])
+            found.append(np.stack([np.full(len(partners), members.key[0]), np.full(len(partners), node), partners], 1))
     return np.concatenate(found)
 
 
 def search_batches(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
     """Pairs that may link in places that come one after the other, over the ends of batches.
 
-    ``closest`` takes for each member only the partner in another group with the largest bound.
+    ``closest`` takes for each member only the partner in another group with the largest bound. Otherwise the
+    result is each member (a) with every larger group (b) in which it may have a link.
     """
     def searched(members: Members, places: np.ndarray) -> pa.RecordBatch:
         counts = np.bincount(members.key)
@@ -278,7 +355,7 @@ def search_batches(batches: Iterator[pa.RecordBatch], percent: int, closest: boo
         pairs = np.concatenate([leaf_pairs(members.part(counts[members.key] <= LEAF), percent, closest)] + [
             tree_pairs(members.part(slice(starts[k], starts[k] + counts[k])), percent, closest)
             for k in np.flatnonzero(counts > LEAF)])
-        ends = np.sort(pairs[:, 1:], axis=1)
+        ends = np.sort(pairs[:, 1:], axis=1) if closest else pairs[:, 1:]
         return pa.RecordBatch.from_arrays(
             [pa.array(places[starts[pairs[:, 0]]]), pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["place", "a", "b"])
 
@@ -288,17 +365,17 @@ def search_batches(batches: Iterator[pa.RecordBatch], percent: int, closest: boo
             batch = pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
         if not batch.num_rows:
             continue
-        place, low, high, *numbers = (batch.column(i).to_numpy() for i in range(7))
+        place, low, high, *numbers = (batch.column(i).to_numpy() for i in range(8))
         changes = (place[1:] != place[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
         key = np.concatenate([[0], np.cumsum(changes)])
         last = int(np.searchsorted(key, key[-1]))
         rest = batch.slice(last)
         if last:
-            points = stacked_points(batch.column(7).slice(0, last).to_pylist())
+            points = stacked_points(batch.column(8).slice(0, last).to_pylist())
             yield searched(Members(key[:last], *(n[:last] for n in numbers), points), place)
     if rest is not None:
-        numbers = [rest.column(i).to_numpy() for i in range(3, 7)]
-        yield searched(Members(np.zeros(rest.num_rows, np.int64), *numbers, stacked_points(rest.column(7).to_pylist())),
+        numbers = [rest.column(i).to_numpy() for i in range(3, 8)]
+        yield searched(Members(np.zeros(rest.num_rows, np.int64), *numbers, stacked_points(rest.column(8).to_pylist())),
                        rest.column(0).to_numpy())
 
 
@@ -309,7 +386,9 @@ def candidate_pairs(meetings: DataFrame, nodes: DataFrame, groups: DataFrame, pe
     into blocks, and every two blocks are compared in a task of their own.
     """
     same_place = Window.partitionBy("place")
-    rows = (meetings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    weights = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("weight")), "component")
+    rows = (meetings.join(weights, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .withColumn("weight", F.coalesce("weight", F.lit(1)))
             .withColumn("least", F.min("component").over(same_place))
             .withColumn("most", F.max("component").over(same_place))
             .withColumn("blocks", F.ceil(F.count(F.lit(1)).over(same_place) / BLOCK).cast("int"))
@@ -319,8 +398,8 @@ def candidate_pairs(meetings: DataFrame, nodes: DataFrame, groups: DataFrame, pe
             .withColumn("side", F.when(F.col("own") == F.col("other"), 2)
                         .when(F.col("own") < F.col("other"), 0).otherwise(1)))
     key = ["place", "low", "high"]
-    ordered = (rows.select(*key, "side", "node", "component").join(nodes.select("node", "n_shingles", "point"), "node")
-               .select(*key, "side", "node", "component", "n_shingles", "point")
+    ordered = (rows.select(*key, "side", "node", "component", "weight").join(nodes.select("node", "n_shingles", "point"), "node")
+               .select(*key, "side", "node", "component", "weight", "n_shingles", "point")
                .repartition(*key).sortWithinPartitions(*key))
     return written(ordered.mapInArrow(lambda b: search_batches(b, percent, closest), "place long, a long, b long"),
                    "candidate-pairs")
@@ -378,11 +457,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                        .withColumn("most", F.max("component").over(same_place)).where("least <> most")
                        .groupBy("place", "node").agg(F.lit(1)).select("place", "node"), "meetings")
 
-    # Each node is first tried with its likeliest partner, which joins most groups; what then still
-    # meets in different groups and may link is tried in full.
+    # Each node is first tried with its likeliest partner, which joins most groups; where different groups then
+    # still meet and may link, the members of the smaller one visit the larger one.
     tested = None
-    for closest in (True, True, False):
-        found_here = candidate_pairs(meetings, nodes, groups, percent, closest)
+    for _ in range(2):
+        found_here = candidate_pairs(meetings, nodes, groups, percent, closest=True)
         meetings = meetings.join(found_here.select("place").distinct(), "place", "left_semi")
         pairs = found_here.select("a", "b").distinct()
         pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "untested-pairs")
@@ -390,6 +469,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if not pairs.isEmpty():
             links = links.unionByName(verified_links(rows, nodes, pairs, words, percent))
             groups = groups_of(links)
+    visits = candidate_pairs(meetings, nodes, groups, percent, closest=False).select(
+        F.col("a").alias("node"), F.col("b").alias("host")).distinct()
+    links = links.unionByName(visited_links(rows, nodes, groups, visits, words, percent))
+    groups = groups_of(links)
 
     grouped = found.select("doc_id", "node", "n_shingles").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
@@ -400,9 +483,21 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that are similar to a document with a smaller id."""
-    found = similar_texts(docs, id_col, text_col).withColumnRenamed("doc_id", id_col)
-    return without_rows(docs, found, F.col(id_col) != F.col("component_id"), id_col)
+    """The rows of ``docs`` without those that are similar to another one that stays.
+
+    Of each group the row with the smallest id stays; a null id loses against any other, and of rows with the
+    same id one stays. Texts without words are similar to nothing and all stay.
+    """
+    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    found = written(similar_texts(numbered, "__row", text_col), "similar-rows")
+    several = found.where("doc_id <> component_id").select("component_id").distinct()
+    ids = numbered.select(F.col("__row").alias("doc_id"), F.col(f"`{id_col}`").alias("id"))
+    members = written(found.join(several, "component_id", "left_semi").join(ids, "doc_id").select(
+        "component_id", "doc_id", "id"), "similar-groups")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "doc_id")).alias("first"))
+    gone = members.join(first, "component_id").where("doc_id <> first.doc_id").select(F.col("doc_id").alias("__row"))
+    return numbered.join(gone, "__row", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,9 @@ def test_odd_rows(odd_docs, no_docs):
     assert {(1, 1), (2, 1), (3, 1), (None, 1), (4, 4), (5, 5), (11, 7)} <= groups
     kept = similar_texts.keep_one_of_similar(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 6, 7, 8, 9, 10, None}
+    # The row without an id that copies row 1 goes, and so do two of the three rows that say "one".
+    stay = sorted((r.doc_id or 0, (r.text or "")[:12]) for r in kept.collect())
+    assert [i for i, _ in stay] == [0, 1, 4, 5, 6, 7, 7, 8, 9, 10] and stay[0][1] == "no id at all" and (7, "one") in stay
     assert similar_texts.similar_texts(no_docs).count() == similar_texts.keep_one_of_similar(no_docs).count() == 0
 
 
@@ -99,3 +101,36 @@ def test_a_word_longer_than_a_piece_is_one_word():
     assert shingles.word_hashes(run + b"x")[0] != hashes[-1]
     exact = b"v" * shingles.PIECE  # ends where the piece does
     assert shingles.word_hashes(exact + b" v").tolist() == [*shingles.word_hashes(exact), *shingles.word_hashes(b"v")]
+
+
+def test_groups_that_just_miss_each_other_write_few_pairs(spark, monkeypatch):
+    sizes = []
+    plain = similar_texts.written
+
+    def counted(df, label):
+        out = plain(df, label)
+        sizes.append((label, out.count()))
+        return out
+
+    monkeypatch.setattr(similar_texts, "written", counted)
+    monkeypatch.setattr(similar_texts, "HOSTS", 30)
+    rng = random.Random(4)
+    base = sentence(rng, 300).split()
+    other, texts = list(base), {}
+    other[100:107] = sentence(rng, 7).split()
+    for i in range(160):
+        own = list(base if i % 2 else other)
+        own[rng.randrange(120, 300)] = sentence(rng, 1)
+        texts[i] = " ".join(own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.similar_texts(docs, words=2, percent=95).collect()}
+    assert found == brute_force(texts, 2, 95) and {group for _, group in found.values()} == {0, 1}
+    assert max(n for label, n in sizes if label in ("visits", "links", "untested-pairs")) <= 4 * len(texts)
+
+
+def test_long_words_made_to_collide_differ():
+    # Thue-Morse words: sums of powers modulo a power of two agree for them, whatever the base.
+    a, b = b"a", b"b"
+    for _ in range(11):
+        a, b = a + b, b + a
+    assert shingles.word_hashes(a)[0] != shingles.word_hashes(b)[0]
