@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -35,24 +36,35 @@ def end_of_text(ranks: bytes) -> int:
     return encoding(ranks).max_token_value + 1
 
 
-#: Characters that are encoded at a time, cut at line ends or blanks where there are any.
+#: Characters that are encoded at a time, at least.
 PIECE_CHARS = 100_000
+#: The vocabulary's split never joins white space to what stands before it, so a text may be cut there.
+CUT = re.compile(r"(?<=\S)[ \t\r\n]")
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: The split pattern runs out of stack on longer white space.
+LONGEST_SPACE = 20_000
 
 
 def encode(text: bytes, ranks: bytes) -> list[int]:
-    """The ids of a whole text; bytes that are not UTF-8 become replacement characters."""
+    """The ids of a whole text of any length; bytes that are not UTF-8 become replacement characters."""
     whole, encoder = text.decode("utf-8", "replace"), encoding(ranks)
-    if len(whole) <= PIECE_CHARS:
+    if len(whole) <= LONGEST_SPACE:
         return encoder.encode_ordinary(whole)
+    ids, done = [], 0
+    for space in re.finditer(f"{WHITE_SPACE}{{{LONGEST_SPACE},}}", whole):
+        # White space is one unit, but its last character stays with what follows.
+        end = space.end() - (space.end() < len(whole))
+        ids += encode_pieces(whole[done:space.start()], encoder)
+        ids += encoder._encode_single_piece(whole[space.start():end])
+        done = end
+    return ids + encode_pieces(whole[done:], encoder)
+
+
+def encode_pieces(text: str, encoder) -> list[int]:
     ids, start = [], 0
-    while start < len(whole):
-        stop = start + PIECE_CHARS
-        if stop < len(whole):
-            # A blank that starts a word belongs to it, so cutting before one changes no id.
-            blank = whole.rfind(" ", start + 1, stop)
-            while blank > start + 1 and whole[blank - 1].isspace():
-                blank = whole.rfind(" ", start + 1, blank)
-            stop = blank if blank > start + 1 else stop
-        ids += encoder.encode_ordinary(whole[start:stop])
+    while start < len(text):
+        cut = CUT.search(text, start + PIECE_CHARS)
+        stop = cut.start() if cut else len(text)
+        ids += encoder.encode_ordinary(text[start:stop])
         start = stop
     return ids

@@ -40,10 +40,22 @@ def test_long_texts_encode_as_in_one_piece(text):
     ranks = tokens.read_ranks()
     ids = tokens.encode(text.encode(), ranks)
     assert tokens.encoding(ranks).decode(ids) == text
-    if text.startswith("word"):
+    if not text.isspace():
         assert ids == tokens.encoding(ranks).encode_ordinary(text)
 
 
+def test_cuts_change_no_id(monkeypatch):
+    ranks, rng = tokens.read_ranks(), random.Random(9)
+    plain = tokens.encoding(ranks).encode_ordinary
+    long = ["word\n" * 42_000, "".join(rng.choices("漢字文本天地人。", k=200_000)), "x" * 200_000, "a" + " " * 21_000 + "\nb" + "\t" * 20_500]
+    assert all(tokens.encode(text.encode(), ranks) == plain(text) for text in long)
+    monkeypatch.setattr(tokens, "PIECE_CHARS", 7)
+    monkeypatch.setattr(tokens, "LONGEST_SPACE", 4)
+    for _ in range(5_000):
+        text = "".join(rng.choices(["a", "'s", "12", " ", " ", "\n", "\t", "\u3000", "\x1c", "é漢", "!?"], k=40))
+        assert tokens.encode(text.encode(), ranks) == plain(text), repr(text)
+
+
 def test_permutation_takes_every_slot_once():
     for size in (1, 2, 3, 5, 64, 1000, 4097):
         for key in ("a", "b"):
