@@ -159,19 +159,22 @@ def passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(found)], ["passage"])
 
 
-def train_tagger(docs: DataFrame, text_col: str = "text", passages: int = 4_000, examples: int = 12_000,
+def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passages: int = 4_000, examples: int = 12_000,
                  rounds: int = 300) -> Tagger:
     """A tagger trained on ``examples`` windows from ``passages`` passages of the corpus, at most.
 
-    The passages are those with the smallest hashes, so the same corpus gives the same model. They are
-    few enough for one task, which trains the model and returns its weights.
+    The passages are from the documents whose ids have the smallest hashes, so the same corpus gives the same
+    model. They are few enough for one task, which trains the model and returns its weights.
     """
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = [text for batch in batches for text in batch.column(0).to_pylist()]
         model = Tagger(1 + len(KINDS)).fit(*labelled_windows(sample, examples, seed=3), rounds=rounds)
         yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in model.weights], pa.binary())], ["weights"])
 
-    rows = docs.select(utf8(text_col).alias("t")).where("length(t) > 0").mapInArrow(passage_batches, "passage string")
+    # Only the lowest hashes, a few times as many as are needed, are read and sorted.
+    share = min(1.0, 4 * passages / max(docs.count(), 1))
+    chosen = F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(1 << 32)) < int(share * (1 << 32))
+    rows = docs.where(chosen).select(utf8(text_col).alias("t")).where("length(t) > 0").mapInArrow(passage_batches, "passage string")
     sample = rows.orderBy(F.xxhash64("passage"), "passage").limit(passages).coalesce(1)
     tagger = Tagger(1 + len(KINDS))
     trained = [r.weights for r in sample.mapInArrow(train, "weights binary").collect()]
