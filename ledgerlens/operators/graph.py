@@ -8,9 +8,14 @@ the current step. The only values brought to the driver are convergence scalars.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import scratch_path
+from ledgerlens.sources.tables import stored
+
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """Distinct directed (src, dst) pairs with both ends known."""
@@ -156,3 +161,92 @@ def graph_triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     out = (edges.join(src, edges["src"] == src["_s"], "left")
                 .join(dst, edges["dst"] == dst["_d"], "left"))
     return out.drop("_s", "_d")
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    The planner takes its size from the files. That of a checkpoint is a guess, which multiplies with every join of a long loop.
+    """
+    return stored(df, scratch_path(df.sparkSession, "graph-step"))
+
+
+def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
+    """The edges of least total ``weight`` that connect all that ``edges`` (src, dst, weight) connects.
+
+    In each round every component takes its least edge to another one (Borůvka), and components that are
+    linked so become one; at least half of them go per round. Edges are ordered by weight, src and dst, which
+    makes the result unique; give each undirected edge once. Columns: src, dst, weight.
+    """
+    rest = _stored(edges.where("src <> dst").select("src", "dst", "weight", F.col("src").alias("a"), F.col("dst").alias("b")))
+    forest = rest.select("src", "dst", "weight").limit(0)
+    while not rest.isEmpty():
+        edge = F.struct("weight", "src", "dst", "a", "b")
+        least = _stored(rest.select(F.explode(F.array("a", "b")).alias("component"), edge.alias("edge"))
+                            .groupBy("component").agg(F.min("edge").alias("edge")).select("edge.*").distinct())
+        forest = forest.unionByName(least.select("src", "dst", "weight"))
+        merged = connected_components(least.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        rest = _stored(rest.join(merged.select(F.col("id").alias("a"), F.col("component").alias("a2")), "a")
+                           .join(merged.select(F.col("id").alias("b"), F.col("component").alias("b2")), "b")
+                           .where("a2 <> b2").select("src", "dst", "weight", F.col("a2").alias("a"), F.col("b2").alias("b")))
+    return forest
+
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """Neighbours and triangles of every vertex of an undirected graph; direction and repeats don't matter.
+
+    Each edge points from the vertex with fewer neighbours to the one with more, and triangles are
+    looked for only at their first vertex. There a vertex has at most about the square root of twice the number of
+    edges left, so hubs stay cheap. Columns: id, neighbours, triangles.
+    """
+    links = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours")).checkpoint()
+    both = (links.join(degrees.toDF("a", "n_a"), "a").join(degrees.toDF("b", "n_b"), "b"))
+    up = F.struct("n_a", "a") < F.struct(F.col("n_b").alias("n_a"), F.col("b").alias("a"))
+    pointed = both.select(F.when(up, F.col("a")).otherwise(F.col("b")).alias("first"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("to"))
+    wedges = (pointed.withColumnRenamed("to", "a").join(pointed.withColumnRenamed("to", "b"), "first").where("a < b"))
+    corners = wedges.join(links, ["a", "b"]).select(F.explode(F.array("first", "a", "b")).alias("id"))
+    return degrees.join(corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles")), "id", "left").select(
+        "id", "neighbours", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
+    """Vertices that reach each other along directed ``edges`` (part, src, dst), within each part on its own.
+
+    All parts are searched at once. In each the vertex with most edges is the pivot; what it reaches and what
+    reaches it is its component. The rest falls into three parts that no component crosses: reached only, reaching
+    only, and neither. A search takes as many steps as its longest shortest way has edges. Columns: part, id, component
+    (its smallest vertex).
+    """
+    links = edges.where("src is not null and dst is not null").select("part", "src", "dst").distinct()
+    names = _stored(links.select("part", F.explode(F.array("src", "dst")).alias("id")).distinct())
+    links = links.where("src <> dst").select(F.struct("part").alias("group"), F.struct("part", "src").alias("src"),
+                                             F.struct("part", F.col("dst").alias("src")).alias("dst"))
+    links = _stored(links.withColumn("group", F.sha2(F.to_json("group"), 256)))
+    found = []
+    while not links.isEmpty():
+        degrees = links.select("group", F.explode(F.array("src", "dst")).alias("id")).groupBy("group", "id").agg(F.count(F.lit(1)).alias("n"))
+        pivots = degrees.groupBy("group").agg(F.max(F.struct("n", "id")).alias("top")).select("group", F.col("top.id").alias("pivot"))
+        # ahead: reached from the pivot; behind: reaching it.
+        reached = _stored(pivots.select("group", F.col("pivot").alias("id"), F.explode(F.array(F.lit(True), F.lit(False))).alias("ahead")))
+        new = reached
+        steps = links.select("group", F.col("src").alias("id"), F.col("dst").alias("next"), F.lit(True).alias("ahead")).unionByName(
+            links.select("group", F.col("dst").alias("id"), F.col("src").alias("next"), F.lit(False).alias("ahead")))
+        while True:
+            new = _stored(new.join(steps, ["group", "id", "ahead"]).select("group", F.col("next").alias("id"), "ahead").distinct()
+                             .join(reached, ["group", "id", "ahead"], "left_anti"))
+            if new.isEmpty():
+                break
+            reached = reached.unionByName(new)
+        sides = _stored(reached.groupBy("group", "id").agg(F.sum(F.when(F.col("ahead"), 1).otherwise(2)).alias("side")))
+        found.append(_stored(sides.where("side = 3").join(pivots, "group").select("id", "pivot")))
+        side = sides.select("id", "side")
+        links = _stored(links.join(side.toDF("src", "s"), "src", "left").join(side.toDF("dst", "d"), "dst", "left")
+                             .where("coalesce(s, 0) = coalesce(d, 0) and coalesce(s, 0) <> 3")
+                             .select(F.sha2(F.concat("group", F.coalesce("s", F.lit(0)).cast("string")), 256).alias("group"), "src", "dst"))
+    everything = names.select("part", "id", F.struct("part", F.col("id").alias("src")).alias("vertex"))
+    if not found:
+        return everything.select("part", "id", F.col("id").alias("component"))
+    members = reduce(DataFrame.unionByName, found).select(F.col("id").alias("vertex"), "pivot")
+    least = members.groupBy("pivot").agg(F.min("vertex.src").alias("component"))
+    return everything.join(members.join(least, "pivot"), "vertex", "left").select("part", "id", F.coalesce("component", "id").alias("component"))
