@@ -24,21 +24,25 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.rows import written
 from ledgerlens.sources.tables import read_table
 
-#: A subtree is a template when it is on so many pages of a host that differ in their text.
+#: A subtree is a template when it is on so many pages of a host that differ in their text, and there only in
+#: sections of the host (the first part of the path) where it is on so large a share of them.
 LEAST_PAGES = 10
+LEAST_SHARE = 0.25
 
 # Elements whose content is never main text.
-LEFT_OUT = frozenset("""nav footer aside form script style noscript template button select textarea
+LEFT_OUT = frozenset("""nav footer aside script style noscript template button select textarea
     svg iframe object title dialog menu canvas audio video""".split())
 # Names in class, id or role that mark an element as no part of the article.
 MARKS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion
     nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead banner cookie cookies consent
     notice notification popup modal overlay newsletter subscribe signup login comment comments disqus
-    related recommended share sharing social widget skip complementary contentinfo""".split())
+    related recommended share sharing social widget skip complementary contentinfo topnav subnav sidenav""".split())
 COMMENTS = frozenset(("comment", "comments"))
-# Words that a mark may be joined with, as in "ad-slot"; others change its meaning, as in "has-sidebar".
+# Words that may follow a mark, as in "ad-slot".
 SHAPES = frozenset("""area bar block box container inner item items link links list panel posts section slot
     unit wrap wrapper""".split())
+# First words that turn a name into a remark about the page, as in "has-sidebar".
+REMARKS = frozenset("has no not with without is hide hides show shows toggle".split())
 TELLING = frozenset(("class", "id", "role", "hidden", "aria-hidden", "style"))
 # Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt
@@ -54,10 +58,14 @@ SCOPES = frozenset("table ul ol dl div section article main aside nav footer hea
 
 
 def marked(names: str, marks: frozenset[str]) -> bool:
-    """Whether one of the names, separated by white space, is a mark or is made of marks and shapes alone."""
+    """Whether one of the names, separated by white space, names a mark.
+
+    The last word says what a name stands for, as in "site-footer", but for words like "list" or "box".
+    """
     for name in names.split():
-        words = set(re.findall(r"(?<![a-z0-9])[a-z]+", name))
-        if words & marks and words <= marks | SHAPES:
+        words = re.findall(r"(?<![a-z0-9])[a-z]+", name)
+        kind = [w for w in words if w not in SHAPES]
+        if kind and kind[-1] in marks and words[0] not in REMARKS:
             return True
     return False
 
@@ -65,7 +73,7 @@ def marked(names: str, marks: frozenset[str]) -> bool:
 class Element:
     """An open element: where its text and subtrees began, and what its subtree's hash is made of.
 
-    ``marked`` elements are left out by their names unless they turn out to hold the article.
+    ``marked`` elements are left out by their names, or as forms, unless they turn out to hold the article.
     """
 
     __slots__ = ("tag", "hidden", "marked", "main", "first", "first_subtree", "holds_article", "digest")
@@ -132,7 +140,7 @@ class Page(HTMLParser):
         if not attrs or tag in ("html", "body", "main"):
             return False
         return (marked(attrs.get("role", ""), COMMENTS if tag == "article" else MARKS) or "hidden" in attrs
-                or attrs.get("aria-hidden") == "true" or "display:none" in attrs.get("style", "").replace(" ", ""))
+                or "display:none" in attrs.get("style", "").replace(" ", ""))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.muted_by_name and tag in ("article", "main", "h1"):
@@ -147,8 +155,9 @@ class Page(HTMLParser):
             return
         telling = {name: (value or "").lower() for name, value in attrs if name in TELLING}
         names = f"{telling.get('class', '')} {telling.get('id', '')}" if telling else ""
-        by_name = (tag not in ("html", "body", "main")
-                   and marked(names, COMMENTS if tag == "article" else MARKS))
+        # Some sites put the whole page into a form, or hide it from readers while a dialog is open.
+        by_name = tag not in ("html", "body", "main") and (
+            tag == "form" or telling.get("aria-hidden") == "true" or marked(names, COMMENTS if tag == "article" else MARKS))
         if tag in BLOCKS:
             self.flush()
             self.end_implied(tag)
@@ -205,10 +214,10 @@ def host_of(url_col: str = "url"):
     return F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url_col}`"), F.lit("")), r"://([^/?#]*)", 1))
 
 
-def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """For each host and ``content`` the hashes of the templates in it; a page without any has no row.
 
-    ``pages`` has the columns host, content (a hash of the html) and html.
+    ``pages`` has the columns host, section, content (a hash of the html) and html.
     """
     def subtree_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,15 +228,20 @@ def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFram
                 texts.append(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True))
                 keys.append(list({key for key, _, _ in page.subtrees}))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["host", "content", "text", "subtrees"])
-
-    found = written(pages.select("host", "content", "html")
-                    .mapInArrow(subtree_batches, "host string, content long, text long, subtrees array<long>")
-                    .select("host", "content", "text", F.explode("subtrees").alias("subtree")), "page-subtrees")
-    templates = written(found.groupBy("host", "subtree").agg(F.countDistinct("text").alias("n"))
-                        .where(F.col("n") >= least_pages).select("host", "subtree"), "host-templates")
-    return found.join(templates, ["host", "subtree"]).groupBy("host", "content").agg(
+                [batch.column(0), batch.column(1), pa.array(texts, pa.int64()), pa.array(keys, pa.list_(pa.int64())), batch.column(3)],
+                ["host", "content", "text", "subtrees", "section"])
+
+    found = written(pages.select("host", "content", "html", "section")
+                    .mapInArrow(subtree_batches, "host string, content long, text long, subtrees array<long>, section string"),
+                    "page-subtrees")
+    rows = found.select("host", "section", "content", "text", F.explode("subtrees").alias("subtree"))
+    often = rows.groupBy("host", "subtree").agg(F.countDistinct("text").alias("n")).where(F.col("n") >= least_pages)
+    sections = found.groupBy("host", "section").agg(F.countDistinct("text").alias("pages"))
+    here = (rows.join(often.select("host", "subtree"), ["host", "subtree"], "left_semi")
+            .groupBy("host", "section", "subtree").agg(F.countDistinct("text").alias("n")))
+    templates = written(here.join(sections, ["host", "section"]).where(F.col("n") >= least_share * F.col("pages"))
+                        .select("host", "section", "subtree"), "host-templates")
+    return rows.join(templates, ["host", "section", "subtree"]).groupBy("host", "content").agg(
         F.collect_set("subtree").alias("templates"))
 
 
@@ -235,12 +249,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """One row per page: page_id, url, the main text and its length in code points.
 
+    A block that recurs on many pages and a good share of its section goes, also from an article in plain ``div`` blocks.
     A page without html or without main text gets an empty text. Repeated rows and null ids are
     returned as they come; pages without an address form one host.
     """
     rows = pages.select(F.col(f"`{id_col}`").cast("long").alias("page_id"), F.col(f"`{url_col}`").alias("url"),
                         F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"), host_of(url_col).alias("host"))
-    rows = rows.withColumn("content", F.xxhash64("html"))
+    section = F.regexp_extract(F.coalesce("url", F.lit("")), r"://[^/?#]*/([^/?#]+)/", 1)
+    rows = rows.withColumn("content", F.xxhash64("html")).withColumn("section", section)
     templates = written(page_templates(rows, least_pages), "page-templates")
 
     def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,25 @@ def test_names_hide_only_what_they_name():
     assert main_text.main_text(f"<article><p>One</p>{comments}</article>") == "One"
 
 
+def test_names_say_what_stands_at_their_end():
+    for name in ("post-comments", "user-comments", "site-footer", "main-nav", "topnav", "page-sidebar-wrapper"):
+        assert main_text.main_text(f'<div><div class="{name}"><p>x</p></div><p>One</p></div>') == "One"
+
+
+def test_an_article_in_a_page_wide_form_stays():
+    inner = "<article><p>One</p><form><p>Your name</p></form></article>"
+    assert main_text.main_text(f"<body><form>{inner}</form></body>") == "One"
+    assert main_text.main_text(f'<body><div aria-hidden="true"><main>{inner}</main></div></body>') == "One"
+
+
+def test_a_sentence_of_some_recipes_stays(spark):
+    step = "<div>Heat the oven to 200 degrees.</div>"
+    rows = [(i, f"http://food.example/r/{i}", f"<div><div>Our recipes</div><div>Recipe {i}</div>{step if i % 5 == 0 else ''}</div>") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert found == {i: f"Recipe {i}" + ("\n\nHeat the oven to 200 degrees." if i % 5 == 0 else "") for i in range(60)}
+
+
 def test_templates_go_and_copied_articles_stay(spark):
     rows = [(i, f"http://Host.example/{i}", f"<div><div>Our site promises</div><p>Story {i} told.</p></div>") for i in range(20)]
     rows += [(100 + i, f"http://copies.example/{i}", "<article><p>The same article.</p></article>") for i in range(20)]
