@@ -11,11 +11,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Options shared by the table definition and by reads of its files.
-# Blanks around values are data, so they are neither trimmed on write nor on read. NULL is
-# written as \N (the usual text-table marker), so an empty text stays distinct from NULL.
+# Blanks around values are data, so they are neither trimmed on write nor on read. Lines end with a
+# line feed, whatever a text holds, and NULL is written as a character that no text holds.
 CSV_OPTIONS = {"sep": ",", "header": "false", "quote": '"', "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "nullValue": "\\N"}
+               "lineSep": "\n", "nullValue": "\0"}
 
 
 def create_delimited_table(spark: SparkSession, name: str, columns_ddl: str,

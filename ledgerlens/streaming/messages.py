@@ -41,15 +41,22 @@ def is_sales_line(f: Column | None = None) -> Column:
 
 
 def int_field(f: Column, index: int) -> Column:
-    """Trimmed integer field, NULL unless it is one; beyond 64 bits it is an error."""
+    """Trimmed integer field, NULL unless it is one of 64 bits at most."""
     text = field_at(f, index)
-    return F.when(is_integer_text(text), F.trim(text).cast("bigint"))
+    return F.when(is_integer_text(text), F.trim(text).try_cast("bigint"))
 
 
 def decimal_field(f: Column, index: int) -> Column:
-    """Trimmed decimal field as an exact decimal, NULL unless it is one; too large is an error."""
+    """Trimmed decimal field as an exact decimal, NULL unless it is one that can be summed."""
     text = field_at(f, index)
-    return F.when(is_decimal_text(text), F.trim(text).cast(MONEY))
+    return F.when(is_decimal_text(text), F.trim(text).try_cast(MONEY))
+
+
+def oversized(f: Column) -> Column:
+    """Whether the amount or the quantity is a number, but too large to be summed."""
+    amount, units = field_at(f, AMOUNT), field_at(f, QUANTITY)
+    return (F.coalesce(is_decimal_text(amount), F.lit(False)) & decimal_field(f, AMOUNT).isNull()
+            | F.coalesce(is_integer_text(units), F.lit(False)) & int_field(f, QUANTITY).isNull())
 
 
 def utc_time(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

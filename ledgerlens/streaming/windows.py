@@ -61,6 +61,15 @@ def valid_lines(messages: DataFrame, required: Column | None = None) -> DataFram
     return keep_rows(df, cond)
 
 
+def oversized_messages(messages: DataFrame) -> DataFrame:
+    """Sales lines whose amount or quantity is too large to be summed.
+
+    One such message must not stop a stream, so the windowed totals leave it out. Write this stream to a sink
+    of its own to see them. Columns: topic, partition, offset, timestamp, value.
+    """
+    return valid_lines(messages, M.oversized(F.col("f"))).select("topic", "partition", "offset", "timestamp", "value")
+
+
 def windowed(messages: DataFrame, measure: str, key_index: int | None = None,
              key_name: str | None = None, minutes: int = WINDOW_MINUTES,
              time_col: str = "timestamp", lateness: str | None = None,

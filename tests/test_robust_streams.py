@@ -138,3 +138,23 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(400).selectExpr("lpad(id, 4, '0') AS src", "lpad(id + 1, 4, '0') AS dst").where("src <> '0200'")
     found = {r.id: r.component for r in connected_components(edges.unionByName(edges.limit(1))).collect()}
     assert len(found) == 401 and set(found.values()) == {"0000", "0201"} and found["0400"] == "0201"
+
+
+def test_delimited_table_keeps_carriage_returns_and_markers(spark, tmp_dir):
+    rows = [("one\rtwo", 1), ("three\r\nfour", 2), ("\\N", 3), (None, None), ("", 4), (' "q", ', 5)]
+    made = spark.createDataFrame(rows, "k string, v int").coalesce(1)
+    found = delimited_table_session(spark, "line_ends", "k string, v int", f"{tmp_dir}/lines", made)
+    assert sorted(map(str, found.collect())) == sorted(map(str, made.collect()))
+
+
+def test_a_huge_amount_is_set_aside_and_the_stream_goes_on(spark, tmp_dir):
+    # The sales lines are made up for the test.
+    line = "P,d,B,C,S,1,1,1,{},{},2018-01-02 00:00:00,Store,1,C,India"
+    values = [line.format(1, "10.5"), line.format(1, "1" + "0" * 40), line.format("9" * 30, "2"), line.format("NA", "3")]
+    rows = [("t", 0, i, dt.datetime(2018, 1, 2), v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, topic.TOPIC_SCHEMA).write.parquet(f"{tmp_dir}/topic")
+    lines = topic.read_topic(spark, f"{tmp_dir}/topic")
+    windows.run_to_sink(windows.stream_revenue_target(lines), f"{tmp_dir}/totals", f"{tmp_dir}/c1")
+    windows.run_to_sink(windows.oversized_messages(lines), f"{tmp_dir}/aside", f"{tmp_dir}/c2", "append")
+    assert [r.revenue for r in spark.read.parquet(f"{tmp_dir}/totals").collect()] == [15.5]
+    assert sorted(r.offset for r in spark.read.parquet(f"{tmp_dir}/aside").collect()) == [1, 2]
