@@ -26,12 +26,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.rows import utf8, without_rows, written
+from ledgerlens.operators import top_k, top_k_per_group
 from ledgerlens.sources.tables import read_table
 
 #: Buckets of hashed byte trigrams.
 BUCKETS = 1 << 15
 #: Labelled documents per language that the text models are fitted on.
 SAMPLE_PER_LANGUAGE = 500
+#: Labels that get a text model, the most frequent first; there are about as many written languages.
+#: Documents with other labels keep these.
+MOST_LANGUAGES = 1000
+#: Parts in which the sample of a language is chosen first, so that no task reads a whole language.
+SAMPLE_PARTS = 64
 #: A text counts as at most this many independent trigrams, since neighbours depend on each other.
 INDEPENDENT_TRIGRAMS = 40
 #: Documents that a parent in the host hierarchy counts as.
@@ -60,15 +66,17 @@ def fit_text_models(docs: DataFrame, id_col: str, text_col: str, label_col: str,
     """Languages and the log probabilities of trigrams in each, the uniform model last.
 
     The sample is the same on every run: the labelled documents with the smallest hashes of their
-    ids, up to ``per_language`` of each language.
+    ids, up to ``per_language`` of each of the ``MOST_LANGUAGES`` most frequent languages.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    order = [F.xxhash64("id"), F.col("id")]
     labelled = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label")).where(
         "id is not null and trim(label) <> ''")
-    chosen = (labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-              .select("id").distinct())
+    frequent = top_k(labelled.groupBy("label").count(), [F.desc("count"), F.asc("label")], MOST_LANGUAGES).select("label")
+    parts = labelled.join(F.broadcast(frequent), "label").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SAMPLE_PARTS)))
+    chosen = top_k_per_group(top_k_per_group(parts, ["label", "part"], order, per_language), ["label"], order, per_language)
+    chosen = chosen.select("id", "label").distinct()
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label"),
-                        utf8(text_col).alias("t")).where("trim(label) <> ''").join(F.broadcast(chosen), "id")
+                        utf8(text_col).alias("t")).where("trim(label) <> ''").join(F.broadcast(chosen), ["id", "label"])
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

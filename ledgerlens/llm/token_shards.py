@@ -28,6 +28,8 @@ from ledgerlens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 SHARD_SLOTS = 4096
+#: Up to so many shards each get a task of their own; beyond, a task writes up to 16 shards of 16 MB.
+FEW_TASKS, MOST_SHARDS_PER_TASK = 2000, 16
 #: Bytes of common token sequences that help to compress single sequences on their way.
 DICTIONARY_BYTES = 110_000
 ROUNDS = 6
@@ -169,7 +171,10 @@ def write_token_shards(docs: DataFrame, folder: str, key: str = "epoch-0", text_
     shards = max(1, -(-size // shard_slots))
     placed = (sequences.join(starts, "part").select(slot_of(F.col("start") + F.col("place")).alias("slot"), "tokens")
               .withColumn("shard", F.floor(F.col("slot") / shard_slots)))
-    return written(placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot").select("slot", "tokens")
+    # Neighbouring shards share a task where there are very many.
+    together = min(MOST_SHARDS_PER_TASK, -(-shards // FEW_TASKS))
+    ranges = placed.repartitionById(-(-shards // together), F.floor(F.col("shard") / together).cast("int"))
+    return written(ranges.sortWithinPartitions("slot").select("slot", "tokens")
                    .mapInArrow(lambda b: write_shards(b, folder, shard_slots, dictionary),
                                "shard long, file string, n_sequences long, sha256 string"), "shard-list")
 

@@ -5,9 +5,10 @@ decides. All other addresses are judged by their words. Host names often run wor
 unigram model splits each name into its likeliest words with the Viterbi algorithm, and a
 multinomial naive Bayes classifier scores the words of host and path.
 
-The word frequencies come from the corpus itself, counted over all texts. The classifier knows
-the words of unwanted sites from a term list; what is usual it learns from the addresses
-themselves, counting each host's words once, so a large site doesn't drown out the others.
+The word frequencies come from the corpus itself, counted over all texts. Both classes are learned
+from the addresses themselves: hosts whose names hold a listed term are examples of unwanted sites,
+all others of usual ones. Each host's words count once, so a large site doesn't drown out the
+others. The listed terms are what the unwanted class starts from while there are few examples.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ USUAL = """about api app archive article articles bank blog book books cheap cit
     win work world www""".split()
 #: Unwanted addresses hold ordinary words too; this share of their words is from the list above.
 LISTED_SHARE = 0.15
+#: With so many words of unwanted hosts, these words make up a quarter of the unwanted class; with ever more, a half.
+FEW_EXAMPLES = 1000
 #: What a word counts that no ordinary host has.
 UNSEEN = 0.02
 
@@ -116,7 +119,17 @@ class Segmenter:
         return tuple(reversed(words))
 
     def words(self, text: str) -> list[str]:
-        return [w for name in re.findall(r"[^\W\d_]+", text.lower()) for w in self.split(name)]
+        """The words of a text that tell something about it.
+
+        Names end in short words by chance, as in "essex", "tibet" or "alphabets". So inside a longer name a word
+        of up to three letters, or its plural, counts only at the start and before a longer word.
+        """
+        found = []
+        for name in re.findall(r"[^\W\d_]+", text.lower()):
+            parts = self.split(name)
+            found += [part for i, part in enumerate(parts) if len(parts) == 1 or len(part.removesuffix("s")) > 3
+                      or i == 0 and len(parts[1]) > 3 and parts[1] in self.costs]
+        return found
 
 
 def host_name(host: str) -> str:
@@ -124,34 +137,50 @@ def host_name(host: str) -> str:
     return host.rpartition(".")[0]
 
 
-def word_counts(hosts: DataFrame, known: dict[str, int], most: int = VOCABULARY) -> dict[str, int]:
-    """On how many different hosts each word of a name occurs."""
+def word_counts(addresses: DataFrame, known: dict[str, int],
+                most: int = VOCABULARY) -> tuple[dict[str, int], dict[str, int]]:
+    """On how many usual hosts, and on how many unwanted ones, each word of name or path occurs.
+
+    A host is an example of the unwanted ones when its name holds a listed term.
+    """
+    listed = frozenset(UNWANTED)
+
     def split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(known)
         for batch in batches:
-            found = [sorted(set(segmenter.words(host_name(h)))) for h in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["words"])
-
-    counts = written(hosts.select("host").distinct().mapInArrow(split_batches, "words array<string>")
-                     .select(F.explode("words").alias("word")).groupBy("word").count(), "host-words")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return {r["word"]: r["count"] for r in counts.where(F.col("count") * most >= total).collect()}
-
-
-def word_weights(usual: dict[str, int]) -> tuple[dict[str, float], float]:
+            names = [segmenter.words(host_name(h)) for h in batch.column(0).to_pylist()]
+            found = [sorted({*name, *segmenter.words(p)}) for name, p in zip(names, batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([not listed.isdisjoint(n) for n in names], pa.bool_()),
+                 pa.array(found, pa.list_(pa.string()))], ["host", "unwanted", "words"])
+
+    by_host = (addresses.select("host", "path").mapInArrow(split_batches, "host string, unwanted boolean, words array<string>")
+               .select("host", "unwanted", F.explode("words").alias("word")).distinct())
+    counts = written(by_host.groupBy("word").agg(F.count_if(~F.col("unwanted")).alias("usual"),
+                                                 F.count_if("unwanted").alias("unwanted")), "host-words")
+    totals = counts.agg(F.sum("usual"), F.sum("unwanted")).first()
+    often = [F.col(c) * most >= (total or 0) for c, total in zip(("usual", "unwanted"), totals)]
+    rows = counts.where(often[0] & (F.col("usual") > 0) | often[1] & (F.col("unwanted") > 0)).collect()
+    return {r.word: r.usual for r in rows if r.usual}, {r.word: r.unwanted for r in rows if r.unwanted}
+
+
+def word_weights(usual: dict[str, int], unwanted: dict[str, int]) -> tuple[dict[str, float], float]:
     """Per word the log odds of unwanted against usual, and those of a word that is in neither."""
     counted = {word: n for word, n in usual.items() if word not in UNWANTED}
     for word in USUAL:
         counted[word] = counted.get(word, 0) + 5
-    words = counted.keys() | set(UNWANTED)
+    words = counted.keys() | unwanted.keys() | set(UNWANTED)
+    examples = sum(unwanted.values())
+    learned = 0.5 * examples / (examples + FEW_EXAMPLES)
     total = sum(counted.values()) + UNSEEN * len(words)
 
     def weight(word: str) -> float:
         ordinary = (counted.get(word, 0) + UNSEEN) / total
         listed = LISTED_SHARE / len(UNWANTED) if word in UNWANTED else 0.0
-        return math.log((listed + (1 - LISTED_SHARE) * ordinary) / ordinary)
+        seen = unwanted.get(word, 0) / max(1, examples)
+        return math.log((learned * seen + (1 - learned) * (listed + (1 - LISTED_SHARE) * ordinary)) / ordinary)
 
-    return {word: weight(word) for word in words}, math.log(1 - LISTED_SHARE)
+    return {word: weight(word) for word in words}, math.log((1 - learned) * (1 - LISTED_SHARE))
 
 
 def judge_urls(pages: DataFrame, texts: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -168,7 +197,7 @@ def judge_urls(pages: DataFrame, texts: DataFrame, id_col: str = "page_id", url_
     names = known | {w: max(known.get(w, 0), often) for w in [*UNWANTED, *USUAL] if len(w) > 1}
     host, path = address_parts(url_col)
     rows = pages.select(F.col(f"`{id_col}`").cast("long").alias("page_id"), host.alias("host"), path.alias("path"))
-    weights, other = word_weights(word_counts(rows, names))
+    weights, other = word_weights(*word_counts(rows, names))
     prior = math.log(UNWANTED_SHARE / (1 - UNWANTED_SHARE))
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,6 +56,15 @@ def test_texts_in_rare_or_unknown_languages_stay(spark, labelled):
     assert {r.doc_id for r in language.keep_identified(unlabelled, pages).collect()} == {*range(0, 600, 20), 2000, 2001}
 
 
+def test_text_models_use_a_bounded_number_of_labels(labelled, monkeypatch):
+    monkeypatch.setattr(language, "MOST_LANGUAGES", 2)
+    names, model = language.fit_text_models(labelled.where("doc_id < 299"), "doc_id", "text", "lang", 20)
+    assert len(names) == 2 and "en" in names and model.shape[1] == 3
+    monkeypatch.undo()
+    found = {r.doc_id: r.language for r in language.identify_languages(labelled, per_language=50).collect()}
+    assert sum(found[i] == list(WORDS)[i % 3] for i in range(300, 600)) >= 295
+
+
 def test_empty_table(labelled):
     assert language.identify_languages(labelled.limit(0)).count() == 0
 

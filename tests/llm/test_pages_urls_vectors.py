@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import itertools
+import random
+
 import numpy as np
 import pytest
 
@@ -102,6 +105,32 @@ def test_segmentation_takes_the_likeliest_words():
     segmenter = url_filter.Segmenter({"the": 900, "casino": 30, "free": 50, "bonus": 20, "no": 400, "news": 60, "a": 500})
     assert segmenter.split("freecasinobonus") == ("free", "casino", "bonus")
     assert segmenter.split("zzqx") == ("zzqx",) and segmenter.split("") == ()
+    # All ways to split a short name, compared one by one.
+    rng = random.Random(8)
+    for _ in range(200):
+        name = "".join(rng.choices(["the", "no", "a", "news", "s", "t", "free"], k=3))[:9]
+        ways = [[name[a:b] for a, b in itertools.pairwise([0, *cuts, len(name)])]
+                for n in range(len(name)) for cuts in itertools.combinations(range(1, len(name)), n)]
+        best = min(sum(map(segmenter.cost, way)) for way in ways)
+        assert sum(map(segmenter.cost, segmenter.split(name))) == pytest.approx(best)
+
+
+def test_harmless_names_with_unwanted_endings_are_allowed(spark):
+    hosts = {"essex.ac.uk": "allow", "middlesex.edu": "allow", "alphabets.net": "allow", "tibet.net": "allow",
+             "cheapviagra.net": "block", "sexshop.net": "block", "sex.net": "block", "freeporn.net": "block"}
+    pages = spark.createDataFrame([(i, f"http://{h}/", "x") for i, h in enumerate(hosts)], "page_id long, url string, host string")
+    texts = spark.createDataFrame([("es ti alpha middle cheap news of the free shop " * 20,)], "text string")
+    found = {r.host: r.verdict for r in url_filter.judge_urls(pages, texts).collect()}
+    assert found == hosts
+
+
+def test_words_of_unwanted_hosts_are_learned(spark):
+    rows = [f"http://casino{i}.net/{'freispiele' if i % 2 else 'x'}/jetons" for i in range(800)]
+    rows += [f"http://verein{i}.net/satzung" for i in range(800)] + ["http://other.net/freispiele/jetons", "http://one.net/satzung"]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    texts = spark.createDataFrame([("freispiele jetons verein satzung other one " * 9 + "word " * 20_000,)], "text string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, texts).collect()}
+    assert found == {i: "block" if i < 800 or i == 1600 else "allow" for i in range(len(rows))}
 
 
 def test_recall_ties_and_unusable_vectors(spark):
