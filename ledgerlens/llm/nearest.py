@@ -2,21 +2,24 @@
 
 Both halves of a vector are quantised on their own, so K centroids per half address K * K cells.
 A query walks the centroid pairs by summed distance with a heap until the cells it has seen hold
-a given share of the index, and the vectors in them are ranked by the exact inner product.
+a certain share of the index, and the vectors in them are ranked by the exact inner product. The share is
+measured on a sample: clustered vectors need little of the index, vectors without clusters most of it.
 
 Long vectors have the largest inner products but lie far from a query. The index therefore gives
 each vector one more coordinate that brings all of them to the length of the longest, and queries
 a zero there: the nearest entries are then those with the largest inner products.
 
 Equal vectors are one entry, which keeps only as many ids as a result can hold. Entries are dealt
-into blocks of neighbouring cells and queries into blocks of bounded size; a query goes only to
-the blocks that hold cells it visits. No task sees more than one block of each.
+into blocks of neighbouring cells, and so are queries; a block of entries goes only to the blocks of
+queries that visit it. No task sees more than one block of each.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,12 +29,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.rows import written
 from ledgerlens.sources.tables import read_table
 
-#: Centroids for each half of the vectors.
+#: Centroids for each half of the vectors, at least.
 CENTROIDS = 32
-#: Vectors that the centroids are fitted on.
+#: Vectors that the centroids are fitted on, and queries among them that show how much of the index to read.
 SAMPLE_VECTORS = 20_000
-#: Share of the index that a query reads. Vectors without clusters need about half for a recall of 0.9.
-READ_SHARE = 0.6
+TRIAL_QUERIES = 256
+#: Share of the true neighbours to find. Vectors without clusters need more than half of the index for it.
+RECALL = 0.95
 ENTRY_BLOCK = 16_384
 QUERY_BLOCK = 4_096
 
@@ -62,6 +66,12 @@ def levelled(points: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([points, rest[:, None]])
 
 
+def as_queries(vectors: pd.Series) -> np.ndarray:
+    """Queries as points: they have a zero where entries are levelled."""
+    points = np.stack(vectors.to_numpy())
+    return np.hstack([points, np.zeros((len(points), 1))])
+
+
 def walk_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> list[int]:
     """Cells by summed distance of their two centroids until they hold ``wanted`` entries."""
     rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
@@ -86,85 +96,155 @@ def usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & ~bad & F.exists(vector, lambda x: x != 0)
 
 
+class Blocks(NamedTuple):
+    """How rows of numbered cells are dealt into blocks of bounded size, one cell after the other.
+
+    A cell beyond a block's size is dealt over several.
+    """
+
+    sizes: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, cells: int, block: int) -> Blocks:
+        counted = {r["cell"]: r["count"] for r in rows.groupBy("cell").count().collect()}  # a row per cell at most
+        sizes = np.array([counted.get(c, 0) for c in range(cells)])
+        starts = np.cumsum(sizes) - sizes
+        return cls(sizes, starts // block, np.maximum(starts + sizes - 1, starts) // block)
+
+    def place(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """``rows`` with their block in the column ``name``."""
+        spans = rows.sparkSession.createDataFrame(
+            [(int(c), int(self.first[c]), int(self.last[c] - self.first[c] + 1)) for c in np.flatnonzero(self.sizes)],
+            "cell int, first_block int, n_blocks int")
+        block = F.col("first_block") + F.pmod(F.xxhash64(key), F.col("n_blocks"))
+        return rows.join(F.broadcast(spans), "cell").withColumn(name, block.cast("int")).drop("first_block", "n_blocks")
+
+
+class Grid(NamedTuple):
+    """The centroids of both halves of the levelled vectors, whose pairs are the cells."""
+
+    left: np.ndarray
+    right: np.ndarray
+
+    @property
+    def cells(self) -> int:
+        return len(self.left) * len(self.right)
+
+    def distances(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        half = self.left.shape[1]
+        return distances(points[:, :half], self.left), distances(points[:, half:], self.right)
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        first, second = self.distances(points)
+        return first.argmin(1) * len(self.right) + second.argmin(1)
+
+
+def share_to_read(points: np.ndarray, grid: Grid, k: int, recall: float) -> float:
+    """The share of the index in which queries find ``recall`` of their neighbours, measured on a sample.
+
+    The neighbours in the whole index are nearer than those in a sample of it, so they are found no later.
+    """
+    points = np.unique(points, axis=0)
+    k = min(k, len(points) - 1)
+    if k < 1:
+        return 1.0
+    own = np.linspace(0, len(points) - 1, min(len(points), TRIAL_QUERIES)).astype(int)
+    asked = points[own].copy()
+    asked[:, -1] = 0
+    scores = asked @ points.T
+    scores[np.arange(len(own)), own] = -np.inf
+    neighbours = np.argpartition(-scores, k - 1)[:, :k]
+    cells = grid.nearest(points)
+    first, second = grid.distances(asked)
+    order = np.argsort((first[:, :, None] + second[:, None, :]).reshape(len(own), -1), kind="stable")
+    read = np.empty(order.shape)
+    np.put_along_axis(read, order, np.bincount(cells, minlength=grid.cells)[order].cumsum(1) / len(points), 1)
+    return float(np.quantile(np.take_along_axis(read, cells[neighbours], 1), recall))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 20 = 0", k: int = 20,
-                       id_col: str = "vec_id", vector_col: str = "embedding", centroids: int = CENTROIDS,
-                       sample: int = SAMPLE_VECTORS, read_share: float = READ_SHARE) -> DataFrame:
+                       id_col: str = "vec_id", vector_col: str = "embedding", centroids: int | None = None,
+                       sample: int = SAMPLE_VECTORS, recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest vectors found for each query, every vector but the query's own being a candidate.
 
     Columns: query_id, rank (from 1), vec_id, score (the inner product in double precision); equal
     scores go by the smaller vec_id. ``queries`` is a condition on ``vec_id``. Vectors that are
-    null or zero, or hold null or non-finite components, take no part, nor do rows without an id or
-    of another length than most. A repeated row counts once.
+    null or zero, or hold null or non-finite components, take no part, nor do rows without an id. Vectors of
+    different lengths have no inner product, so each length has an index of its own. A repeated row counts once.
+
+    A query reads as much of the index as a sample of ``sample`` vectors needs for ``recall``. The number of
+    ``centroids`` for each half grows with the table if none is given.
     """
     rows = vectors.select(F.col(f"`{id_col}`").cast("long").alias("vec_id"),
                           F.col(f"`{vector_col}`").cast("array<double>").alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable("vector"))
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    found = "query_id long, rank int, vec_id long, score double"
-    if common is None:
-        return vectors.sparkSession.createDataFrame([], found)
-    width, half = common["n"], common["n"] // 2
-    rows = rows.where(F.size("vector") == width)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    lengths = (rows.groupBy(F.size("vector").alias("width"))
+               .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.expr(queries)).alias("asked"), F.max(norm).alias("longest"))
+               .where("rows > 1 and asked > 0").orderBy("width").collect())
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for r in lengths:
+        count = centroids or max(CENTROIDS, min(round(2 * r["rows"] ** 0.25), math.isqrt(sample)))
+        same = rows.where(F.size("vector") == r["width"])
+        found = found.unionByName(neighbours_of_one_length(same, r["longest"], queries, k, count, sample, recall))
+    return found
+
 
+def neighbours_of_one_length(rows: DataFrame, longest: float, queries: str, k: int, centroids: int, sample: int,
+                             recall: float) -> DataFrame:
+    """The same for usable vectors (vec_id, vector) of one length, none of a norm above ``longest``."""
     fitted = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toPandas()
-    longest = rows.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))).first()[0]
     points = levelled(np.stack(fitted["vector"].to_numpy()), longest)
-    left, right = fit_centroids(points[:, :half], centroids), fit_centroids(points[:, half:], centroids)
-    columns = len(right)
+    half = points.shape[1] // 2
+    grid = Grid(fit_centroids(points[:, :half], centroids), fit_centroids(points[:, half:], centroids))
+    read_share = share_to_read(points, grid, k, recall)
+
+    @F.pandas_udf("int")
+    def entry_cell(vector: pd.Series) -> pd.Series:
+        return pd.Series(grid.nearest(levelled(np.stack(vector.to_numpy()), longest)))
 
     @F.pandas_udf("int")
-    def cell_of(vector: pd.Series) -> pd.Series:
-        x = levelled(np.stack(vector.to_numpy()), longest)
-        return pd.Series(distances(x[:, :half], left).argmin(1) * columns + distances(x[:, half:], right).argmin(1))
+    def query_cell(vector: pd.Series) -> pd.Series:
+        return pd.Series(grid.nearest(as_queries(vector)))
 
     # Of equal vectors only the k + 1 smallest ids can be in a result, the query's own being one.
     smallest = Window.partitionBy("vector").orderBy("vec_id")
     entries = written(rows.distinct().withColumn("place", F.row_number().over(smallest))
                       .where(F.col("place") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-                      .withColumn("cell", cell_of("vector")), "vector-entries")
-    counted = {r["cell"]: r["count"] for r in entries.groupBy("cell").count().collect()}  # at most K * K rows
-    sizes = np.array([counted.get(c, 0) for c in range(len(left) * columns)])
-    total = int(sizes.sum())
-    # Cells fill blocks one after the other; a cell beyond a block's size is dealt over several.
-    starts = np.cumsum(sizes) - sizes
-    first_block = starts // ENTRY_BLOCK
-    last_block = np.maximum(starts + sizes - 1, starts) // ENTRY_BLOCK
-    spans = vectors.sparkSession.createDataFrame(
-        [(int(c), int(first_block[c]), int(last_block[c] - first_block[c] + 1)) for c in np.flatnonzero(sizes)],
-        "cell int, first_block int, n_blocks int")
-    placed = entries.join(F.broadcast(spans), "cell").withColumn(
-        "block", (F.col("first_block") + F.pmod(F.xxhash64("vector"), F.col("n_blocks"))).cast("int"))
-
-    asked = rows.where(queries).distinct()
-    query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = asked.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
+                      .withColumn("cell", entry_cell("vector")), "vector-entries")
+    held = Blocks.of(entries, grid.cells, ENTRY_BLOCK)
+    wanted = max(read_share * held.sizes.sum(), k + 1)
+    # Queries of neighbouring cells visit much the same blocks, so they share a block as well.
+    asked = written(rows.where(queries).distinct().withColumn("cell", query_cell("vector")), "vector-queries")
+    asked = Blocks.of(asked, grid.cells, QUERY_BLOCK).place(asked, "vec_id", "query_block")
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each block that a query visits, with the cells it visits there."""
-        grid = sizes.reshape(len(left), columns)
+        sizes = held.sizes.reshape(len(grid.left), len(grid.right))
         for batch in batches:
-            x = np.stack(batch["vector"].to_numpy()) if len(batch) else np.empty((0, width))
-            x = np.hstack([x, np.zeros((len(x), 1))])
-            near, far = distances(x[:, :half], left), distances(x[:, half:], right)
             out = []
-            for i, (query, vector, part) in enumerate(zip(batch["vec_id"], batch["vector"], batch["query_block"])):
-                cells = np.array(walk_cells(near[i], far[i], grid, max(read_share * total, k + 1)))
-                for block in range(int(first_block[cells].min()), int(last_block[cells].max()) + 1):
-                    here = cells[(first_block[cells] <= block) & (last_block[cells] >= block)]
-                    if len(here):
-                        out.append((query, vector, part, block, here))
+            if len(batch):
+                near, far = grid.distances(as_queries(batch["vector"]))
+                for i, (query, vector, part) in enumerate(zip(batch["vec_id"], batch["vector"], batch["query_block"])):
+                    cells = np.array(walk_cells(near[i], far[i], sizes, wanted))
+                    first, last = held.first[cells], held.last[cells]
+                    for block in np.unique(np.concatenate([np.arange(a, b + 1) for a, b in set(zip(first, last))])):
+                        out.append((query, vector, part, block, cells[(first <= block) & (last >= block)]))
             yield pd.DataFrame(out, columns=["query_id", "vector", "query_block", "block", "cells"])
 
-    visits = asked.mapInPandas(
-        visit, "query_id long, vector array<double>, query_block int, block int, cells array<int>")
-    dealt = placed.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    visits = written(asked.select("vec_id", "vector", "query_block").mapInPandas(
+        visit, "query_id long, vector array<double>, query_block int, block int, cells array<int>"), "block-visits")
+    keys = ["query_block", "block"]
+    dealt = held.place(entries, "vector", "block").join(visits.select(keys).distinct().toDF(*keys), "block")
 
-    def rank_block(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+    def rank_block(asking: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         out = []
-        if len(asking) and len(held):
-            q, x = np.stack(asking["vector"].to_numpy()), np.stack(held["vector"].to_numpy())
-            cells, ids = held["cell"].to_numpy(), held["ids"].to_numpy()
-            seen = np.zeros(len(sizes), bool)
+        if len(asking) and len(entries):
+            q, x = np.stack(asking["vector"].to_numpy()), np.stack(entries["vector"].to_numpy())
+            cells, ids = entries["cell"].to_numpy(), entries["ids"].to_numpy()
+            seen = np.zeros(grid.cells, bool)
             for first in range(0, len(q), 256):
                 scores = q[first:first + 256] @ x.T
                 for row, query, visited, vector in zip(scores, asking["query_id"][first:first + 256],
@@ -182,7 +262,6 @@ def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 20 = 0", k:
                     out += [(query, v, -s) for s, v in hits[:k]]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    keys = ["query_block", "block"]
     hits = visits.groupBy(keys).cogroup(dealt.select(*keys, "cell", "ids", "vector").groupBy(keys)).applyInPandas(
         rank_block, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -169,3 +169,27 @@ def test_recall_with_differing_lengths(spark, spread):
     exact = {(q, int(i)) for q in range(0, 3000, 20)
              for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]}
     assert len(found & exact) >= 0.9 * len(exact)
+
+
+def test_each_length_of_vectors_is_searched(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, rng.normal(size=(8, 3, 1)[i % 3]).tolist()) for i in range(600)]
+    found: dict = {}
+    for r in nearest.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=3, recall=1.0).collect():
+        found.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    for query in range(0, 600, 20):
+        same = [i for i in range(600) if i != query and i % 3 == query % 3]
+        best = sorted(same, key=lambda i: -np.dot(rows[i][1], rows[query][1]))[:3]
+        assert len({i for _, i in found[query]} & set(best)) >= 2
+        assert {i % 3 for _, i in found[query]} == {query % 3}
+
+
+def test_clustered_vectors_need_little_of_the_index():
+    rng = np.random.default_rng(12)
+    shares = []
+    for spread in (0.05, 5.0):
+        points = np.repeat(rng.normal(size=(40, 16)), 50, axis=0) + spread * rng.normal(size=(2000, 16))
+        points = nearest.levelled(points / np.linalg.norm(points, axis=1, keepdims=True), 1.0)
+        grid = nearest.Grid(nearest.fit_centroids(points[:, :8], 16), nearest.fit_centroids(points[:, 8:], 16))
+        shares.append(nearest.share_to_read(points, grid, 20, 0.95))
+    assert shares[0] < 0.2 < shares[1]
