@@ -6,7 +6,7 @@ left one by the right one's length, so a text of any size is hashed chunk by chu
 memory. Texts with equal fingerprints are then compared chunk by chunk: Spark aggregates the
 smallest and the largest content at each chunk position, which are equal exactly if all texts
 of the group are. That comparison combines on the map side, so a group that holds a third of
-all rows costs no more than any other.
+all rows costs no more than any other. Texts whose fingerprint occurs once take no part in it.
 """
 
 from __future__ import annotations
@@ -17,27 +17,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.rows import utf8, written
+from ledgerlens.llm.rows import bitmap, utf8, written
 from ledgerlens.sources.tables import read_table
 
 #: A prime of 61 bits, so that a fingerprint fits a long.
 PRIME = 1791266465460836701
 #: Bytes of text that are hashed and compared at a time.
 CHUNK_BYTES = 65_536
+#: Size of the bitmap of repeated fingerprints. It only saves work: texts it lets through by chance equal no other.
+FILTER_BITS = 1 << 25
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 CONTINUATION = bytes(range(0x80, 0xC0))
 
 PRINT_COLUMNS = "n_chars long, fingerprint long, n_bytes long, text_sha256 string"
 
 
-def chunk_fingerprint(chunk: bytes) -> int:
+def chunk_fingerprint(chunk: bytes, prime: int = PRIME) -> int:
     """The chunk's bytes as digits of a number to base 256, modulo the prime."""
-    return int.from_bytes(chunk, "big") % PRIME
+    return int.from_bytes(chunk, "big") % prime
 
 
-def join_fingerprints(left: int, right: int, right_bytes: int) -> int:
+def join_fingerprints(left: int, right: int, right_bytes: int, prime: int = PRIME) -> int:
     """The fingerprint of two neighbouring pieces from theirs and the right one's length."""
-    return (left * pow(256, right_bytes, PRIME) + right) % PRIME
+    return (left * pow(256, right_bytes, prime) + right) % prime
 
 
 def chunks_of(text: bytes, size: int = CHUNK_BYTES) -> list[bytes]:
@@ -46,14 +48,14 @@ def chunks_of(text: bytes, size: int = CHUNK_BYTES) -> list[bytes]:
     return [solid[i:i + size] for i in range(0, max(len(solid), 1), size)]
 
 
-def text_fingerprint(chunks: list[bytes]) -> int:
+def text_fingerprint(chunks: list[bytes], prime: int = PRIME) -> int:
     total = 0
     for chunk in chunks:
-        total = join_fingerprints(total, chunk_fingerprint(chunk), len(chunk))
+        total = join_fingerprints(total, chunk_fingerprint(chunk, prime), len(chunk), prime)
     return total
 
 
-def fingerprint_batches(batches, chunk_bytes: int):
+def fingerprint_batches(batches, chunk_bytes: int, prime: int):
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1).to_pylist()
         n_chars, prints, sizes, digests = [], [], [], []
@@ -63,7 +65,7 @@ def fingerprint_batches(batches, chunk_bytes: int):
             for chunk in chunks:
                 digest.update(chunk)
             n_chars.append(len(text.translate(None, CONTINUATION)))
-            prints.append(text_fingerprint(chunks))
+            prints.append(text_fingerprint(chunks, prime))
             sizes.append(sum(map(len, chunks)))
             digests.append(digest.hexdigest())
         yield pa.RecordBatch.from_arrays(
@@ -72,15 +74,18 @@ def fingerprint_batches(batches, chunk_bytes: int):
             ["doc_id", "n_chars", "fingerprint", "n_bytes", "text_sha256"])
 
 
-def chunk_batches(batches, chunk_bytes: int):
-    """One row per chunk, a bounded number of chunks in each batch."""
+def chunk_batches(batches, chunk_bytes: int, prime: int, repeated: bytes):
+    """One row per chunk of the texts with repeated fingerprints, a bounded number of chunks in each batch."""
     schema = pa.schema([("fingerprint", pa.int64()), ("n_bytes", pa.int64()),
                         ("chunk_no", pa.int32()), ("chunk", pa.binary())])
     for batch in batches:
         rows, held = [], 0
         for text in batch.column(0).to_pylist():
             chunks = chunks_of(text, chunk_bytes)
-            fingerprint, n_bytes = text_fingerprint(chunks), sum(map(len, chunks))
+            fingerprint, n_bytes = text_fingerprint(chunks, prime), sum(map(len, chunks))
+            bit = fingerprint % FILTER_BITS
+            if not repeated[bit >> 3] >> (bit & 7) & 1:
+                continue
             for number, chunk in enumerate(chunks):
                 rows.append((fingerprint, n_bytes, number, chunk))
                 held += len(chunk)
@@ -94,18 +99,23 @@ def chunk_batches(batches, chunk_bytes: int):
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+                 chunk_bytes: int = CHUNK_BYTES, prime: int = PRIME) -> DataFrame:
     """Per row: code points of the text, and fingerprint, length and SHA-256 without white space."""
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), utf8(text_col).alias("t"))
-    return rows.mapInArrow(lambda b: fingerprint_batches(b, chunk_bytes),
+    return rows.mapInArrow(lambda b: fingerprint_batches(b, chunk_bytes, prime),
                            f"doc_id long, {PRINT_COLUMNS}")
 
 
-def false_matches(docs: DataFrame, text_col: str = "text",
-                  chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Fingerprints that different texts share, found by comparing the texts chunk by chunk."""
+def false_matches(docs: DataFrame, prints: DataFrame, text_col: str = "text",
+                  chunk_bytes: int = CHUNK_BYTES, prime: int = PRIME) -> DataFrame:
+    """Fingerprints that different texts share, found by comparing the texts chunk by chunk.
+
+    ``prints`` holds the fingerprints of all ``docs``.
+    """
+    several = prints.groupBy("fingerprint", "n_bytes").count().where("count > 1")
+    repeated = bitmap(several, "fingerprint", FILTER_BITS)
     chunks = docs.select(utf8(text_col).alias("t")).mapInArrow(
-        lambda b: chunk_batches(b, chunk_bytes),
+        lambda b: chunk_batches(b, chunk_bytes, prime, repeated),
         "fingerprint long, n_bytes long, chunk_no int, chunk binary")
     # Copies meet in the map tasks, before the shuffle, so a large group is never gathered.
     spread = chunks.groupBy("fingerprint", "n_bytes", "chunk_no").agg(
@@ -114,7 +124,7 @@ def false_matches(docs: DataFrame, text_col: str = "text",
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+                 chunk_bytes: int = CHUNK_BYTES, prime: int = PRIME) -> DataFrame:
     """One row per document with the document that stays for its text.
 
     Texts are equal when they are identical without white space; a null text counts as empty,
@@ -122,9 +132,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     then the smallest id; a null id loses against any other, and of wholly equal rows one stays.
     Columns: doc_id, keep_id, group_size, kept, text_sha256.
     """
-    prints = written(fingerprints(docs, id_col, text_col, chunk_bytes)
+    prints = written(fingerprints(docs, id_col, text_col, chunk_bytes, prime)
                      .withColumn("row_no", F.monotonically_increasing_id()), "fingerprints")
-    false = written(false_matches(docs, text_col, chunk_bytes), "false-matches")
+    false = written(false_matches(docs, prints, text_col, chunk_bytes, prime), "false-matches")
     # Only texts that share a fingerprint by chance need their digest to tell them apart.
     keyed = (prints.join(false.withColumn("apart", F.lit(True)), ["fingerprint", "n_bytes"], "left")
              .withColumn("content", F.when(F.col("apart"), F.col("text_sha256")).otherwise("")))

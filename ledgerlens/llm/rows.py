@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bitmap(rows: DataFrame, column: str, bits: int) -> bytes:
+    """A bitmap of fixed size in which the bits of all values of a long column are set; null counts as -1."""
+    places = rows.select(F.pmod(F.coalesce(column, F.lit(-1)), F.lit(bits)).alias("bit"))
+    found = (places.groupBy(F.floor(F.col("bit") / 8).alias("byte"))
+             .agg(F.expr("bit_or(shiftleft(1, cast(bit % 8 as int)))").alias("bits")).toPandas())
+    out = np.zeros(bits // 8, np.uint8)
+    out[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
+    return out.tobytes()
+
+
 def without_rows(docs: DataFrame, found: DataFrame, dropped: Column, key: str = "doc_id") -> DataFrame:
     """``docs`` without the rows that ``dropped`` holds for in ``found``, which has a row for each.
 

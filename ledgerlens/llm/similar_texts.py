@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.rows import utf8, written
+from ledgerlens.llm.rows import bitmap, utf8, written
 from ledgerlens.llm.shingles import count_vector, set_id, shingle_set
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.sources.tables import read_table
@@ -139,22 +139,12 @@ def text_batches(batches: Iterator[pa.RecordBatch], words: int, wanted: bytes) -
 
 # ---- Verification ----------------------------------------------------------------------------
 
-def document_filter(ids: DataFrame) -> bytes:
-    """A bitmap of fixed size in which the bits of all ids are set; null counts as -1."""
-    bits = ids.select(F.pmod(F.coalesce("doc_id", F.lit(-1)), F.lit(FILTER_BITS)).alias("bit"))
-    found = (bits.groupBy(F.floor(F.col("bit") / 8).alias("byte"))
-             .agg(F.expr("bit_or(shiftleft(1, cast(bit % 8 as int)))").alias("bits")).toPandas())
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    out[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
-    return out.tobytes()
-
-
 def packed_texts(rows: DataFrame, nodes: DataFrame, asked: DataFrame, words: int) -> DataFrame:
     """Compressed texts of the nodes in ``asked``, each from one of its documents.
 
     The filter only saves work: what it lets through by chance finds no partner in later joins.
     """
-    wanted = document_filter(nodes.join(asked, "node", "left_semi"))
+    wanted = bitmap(nodes.join(asked, "node", "left_semi"), "doc_id", FILTER_BITS)
     packed = rows.mapInArrow(lambda b: text_batches(b, words, wanted), "node long, packed binary")
     return written(packed.groupBy("node").agg(F.first("packed").alias("packed")), "packed-texts")
 

@@ -3,6 +3,8 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pyarrow as pa
+
 from ledgerlens.llm import exact_copies as ec
 
 
@@ -30,12 +32,13 @@ def test_groups_equal_brute_force(odd_docs):
     assert sum(r.kept for r in found) == len(solid)
 
 
-def test_different_texts_with_one_fingerprint_stay_apart(spark, monkeypatch):
-    # A tiny prime makes fingerprints of equally long texts collide.
-    monkeypatch.setattr(ec, "PRIME", 7)
+def test_different_texts_with_one_fingerprint_stay_apart(spark):
     texts = [f"text {i:03d}" for i in range(40)] * 2
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = ec.exact_copies(docs).collect()
+    # A tiny prime makes fingerprints of equally long texts collide.
+    prints = ec.fingerprints(docs, prime=7)
+    assert ec.false_matches(docs, prints, prime=7).count() == prints.select("fingerprint").distinct().count() <= 7
+    found = ec.exact_copies(docs, prime=7).collect()
     assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {(i, i % 40, 2) for i in range(80)}
 
 
@@ -45,3 +48,13 @@ def test_one_row_of_each_text_stays(odd_docs, no_docs):
     assert len(texts) == len(set(texts)) == 9
     assert kept.columns == odd_docs.columns
     assert ec.exact_copies(no_docs).count() == ec.drop_exact_copies(no_docs).count() == 0
+
+
+def test_only_texts_with_repeated_fingerprints_are_compared():
+    texts = [b"one text", b"another text", b"a third text"]
+    bits = bytearray(ec.FILTER_BITS // 8)
+    bit = ec.text_fingerprint(ec.chunks_of(texts[1])) % ec.FILTER_BITS
+    bits[bit >> 3] |= 1 << (bit & 7)
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["t"])
+    sent = [row for out in ec.chunk_batches([batch], 64, ec.PRIME, bytes(bits)) for row in out.column("chunk").to_pylist()]
+    assert sent == [b"anothertext"]
