@@ -10,17 +10,30 @@ from ledgerlens.operators import top_k_per_group
 from ledgerlens.sources import read_table
 
 
-def also_bought_products(tx: DataFrame, k: int = 5) -> DataFrame:
+#: Products of one invoice that a task pairs at a time.
+BLOCK = 1_000
+
+
+def also_bought_products(tx: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
     """For every product the ``k`` products that share most invoices with it.
 
-    Repeated lines are merged first. Each pair of an invoice is made once, in code order, counted, and
-    only then mirrored, so the join and its shuffle carry half of the pairs. Ties go to the code that comes
-    first. Columns: product_code, rank, also_bought, invoices.
+    Repeated lines are merged first. Each pair of an invoice is made once, counted, and only then mirrored,
+    so the join and its shuffle carry half of the pairs. The products of an invoice with more than ``block`` of
+    them are dealt into blocks, and every two blocks are paired on their own, so a huge invoice is spread over
+    many tasks. Ties go to the code that comes first. Columns: product_code, rank, also_bought, invoices.
     """
-    lines = tx.select("InvoiceNumber", "ProductCode").distinct()
-    pairs = (lines.withColumnRenamed("ProductCode", "a")
-                  .join(lines.withColumnRenamed("ProductCode", "b"), "InvoiceNumber").where("a < b")
-                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("invoices")))
+    lines = tx.where("ProductCode is not null").select("InvoiceNumber", "ProductCode").distinct()
+    large = (lines.groupBy("InvoiceNumber").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+                  .where("blocks > 1"))
+    dealt = (lines.join(large, "InvoiceNumber", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+                  .withColumn("own", F.pmod(F.xxhash64("ProductCode"), F.col("blocks")).cast("int"))
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                  .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+    key = ["InvoiceNumber", "low", "high"]
+    pairs = (dealt.where("own = low").select(*key, F.col("ProductCode").alias("x"))
+                  .join(dealt.where("own = high").select(*key, F.col("ProductCode").alias("y")), key)
+                  .where("low < high or x < y").groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+                  .agg(F.count(F.lit(1)).alias("invoices")))
     sides = F.array(F.struct(F.col("a").alias("product_code"), F.col("b").alias("also_bought")),
                     F.struct(F.col("b").alias("product_code"), F.col("a").alias("also_bought")))
     both = pairs.select("invoices", F.inline(sides))

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.baskets import frequent_baskets, frequent_baskets_job
+from ledgerlens.plans.baskets import also_bought_products, frequent_baskets, frequent_baskets_job
 from ledgerlens.plans.customer_overlap import (add_sales, month_summaries, shared_customers_by_month,
                                                shared_customers_by_month_job, stored_summaries)
 from ledgerlens.sources import read_table
@@ -74,6 +74,24 @@ def test_frequent_baskets(spark, sf001, odd):
     assert frequent_baskets_job(spark, sf001).columns == ["products", "invoices"]
 
 
+def test_products_of_a_huge_invoice_are_paired_in_blocks(spark):
+    rng = random.Random(6)
+    rows = [(1, f"P{i:02}") for i in range(40)] + [(1, None), (None, "P01"), (None, "P02"), (1, "P07")]
+    rows += [(rng.randrange(2, 60), f"P{rng.randrange(40):02}") for _ in range(300)]
+    baskets = defaultdict(set)
+    for invoice, product in rows:
+        if invoice and product:
+            baskets[invoice].add(product)
+    together = Counter(pair for items in baskets.values() for pair in itertools.permutations(items, 2))
+    expected = set()
+    for product in {a for a, _ in together}:
+        best = sorted((-n, b) for (a, b), n in together.items() if a == product)[:5]
+        expected |= {(product, place, b, -n) for place, (n, b) in enumerate(best, 1)}
+    tx = spark.createDataFrame(rows, "InvoiceNumber long, ProductCode string")
+    for block in (3, 1_000):
+        assert {tuple(r) for r in also_bought_products(tx, block=block).collect()} == expected
+
+
 def event_files(spark, path: str, parts: list[list[tuple]]):
     """Made-up events, one file per part: id, minute, user, kind."""
     start = dt.datetime(2024, 1, 1)
