@@ -34,7 +34,8 @@ CENTROIDS = 32
 #: Vectors that the centroids are fitted on, and queries among them that show how much of the index to read.
 SAMPLE_VECTORS = 20_000
 TRIAL_QUERIES = 256
-#: Share of the true neighbours that queries of the sample have to find; others may find a little less. Vectors without clusters need more than half of the index for it.
+#: Share of the true neighbours that queries of the sample have to find; others may find a little less.
+#: Vectors without clusters need more than half of the index for it.
 RECALL = 0.97
 ENTRY_BLOCK = 16_384
 QUERY_BLOCK = 4_096
