@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +22,8 @@ from ledgerlens.sources.tables import stored
 log = logging.getLogger(__name__)
 
 SEED = 11
-# Customers are served in groups of similar numbers of own products: up to 8, 32, 128 and so on.
-SMALLEST_GROUP, GROUP_GROWTH = 8, 4
+#: Products whose factors a task holds at a time, and those that it scores at a time.
+HELD, BLOCK = 1 << 18, 512
 
 
 @dataclass
@@ -49,26 +54,69 @@ def popular_places(own: Column, products: int, k: int) -> Column:
     return F.slice(F.array_except(F.sequence(F.lit(1), F.least(F.lit(products), F.size(own) + k)), own), 1, k)
 
 
+def best_new_places(batches: Iterator[pa.RecordBatch], first: int, places: np.ndarray, tastes: np.ndarray,
+                    k: int) -> Iterator[pa.RecordBatch]:
+    """Improve each customer's ``k`` best new products (scores, places) by some more products.
+
+    A score is at most the product of both factors' lengths. Products come by falling length, so a customer is done
+    as soon as the next length can't beat the worst of their best. ``first`` is the smallest of ``places``.
+    """
+    lengths = np.linalg.norm(tastes, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    places, tastes, lengths = places[order], tastes[order], lengths[order]
+    position = np.full(places.max() - first + 1, -1)
+    position[places - first] = np.arange(len(places))
+    for batch in batches:
+        n, own = batch.num_rows, batch.column(1)
+        wishes = batch.column(2).flatten().to_numpy().reshape(n, -1).astype(np.float64)
+        scores = batch.column(3).flatten().to_numpy().reshape(n, k).copy()
+        found = batch.column(4).flatten().to_numpy().reshape(n, k).copy()
+        # Where in the order the customers' own products stand.
+        owner, held = np.repeat(np.arange(n), own.value_lengths().to_numpy()), own.flatten().to_numpy() - first
+        here = (held >= 0) & (held < len(position))
+        owner, held = owner[here], position[held[here]]
+        reach = np.linalg.norm(wishes, axis=1) * (1 + 1e-9)
+        for start in range(0, len(places), BLOCK):
+            waiting = np.flatnonzero(reach * lengths[start] > scores[:, -1])
+            if not len(waiting):
+                break
+            block = slice(start, start + BLOCK)
+            new = wishes[waiting] @ tastes[block].T
+            row = np.full(n, -1)
+            row[waiting] = np.arange(len(waiting))
+            mine = (held >= start) & (held < start + BLOCK) & (row[owner] >= 0)
+            new[row[owner[mine]], held[mine] - start] = -np.inf
+            both = np.concatenate([scores[waiting], new], 1)
+            names = np.concatenate([found[waiting], np.broadcast_to(places[block], new.shape)], 1)
+            best = np.argpartition(-both, k - 1, axis=1)[:, :k]
+            both, names = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+            best = np.lexsort((names, -both))
+            scores[waiting], found[waiting] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+        found[np.isneginf(scores)] = 0
+        ends = pa.array(np.arange(n + 1, dtype=np.int32) * k)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.ListArray.from_arrays(ends, pa.array(scores.ravel())),
+             pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], ["user", "own", "features", "scores", "places"])
+
+
 def learned_places(customers: DataFrame, rated: DataFrame, products: int, k: int, factors: int, rounds: int) -> DataFrame:
     """The ``k`` new products that suit each customer best, by factors of customers and products.
 
-    Spark scores blocks of customers against blocks of products and keeps the best of each customer. As these
-    may be products that the customer has, it is asked for that many more. Columns: user, places.
+    The result is that of scoring every customer against every product, but most products are ruled out by the length
+    of their factors. Tasks hold the factors of ``HELD`` products at a time, the most popular ones first. Columns:
+    user, places.
     """
     model = ALS(userCol="user", itemCol="place", ratingCol="times", implicitPrefs=True, alpha=1.0, regParam=0.1,
                 rank=factors, maxIter=rounds, seed=SEED).fit(rated)
-    most = customers.agg(F.max(F.size("own"))).first()[0] or 0
-    found, above, limit = [], 0, SMALLEST_GROUP
-    while above < most:
-        group = customers.where((F.size("own") > above) & (F.size("own") <= limit))
-        best = model.recommendForUserSubset(group, min(products, limit + k))
-        found.append(best.join(group, "user").select(
-            "user", F.slice(F.array_except("recommendations.place", "own"), 1, k).alias("places")))
-        above, limit = limit, limit * GROUP_GROWTH
-    places = found[0]
-    for more in found[1:]:
-        places = places.union(more)
-    return places
+    best = customers.join(model.userFactors.withColumnRenamed("id", "user"), "user").select(
+        "user", "own", "features", F.array_repeat(F.lit(float("-inf")), k).alias("scores"),
+        F.array_repeat(F.lit(0), k).alias("places"))
+    for first in range(1, products + 1, HELD):
+        part = model.itemFactors.where(F.col("id").between(first, first + HELD - 1)).toArrow().combine_chunks()
+        places = part["id"].to_numpy()
+        tastes = pc.list_flatten(part["features"]).to_numpy().reshape(len(places), -1).astype(np.float64)
+        best = best.mapInArrow(partial(best_new_places, first=first, places=places, tastes=tastes, k=k), best.schema)
+    return best.select("user", F.filter("places", lambda place: place > 0).alias("places"))
 
 
 def suggested_products(tx: DataFrame, path: str, k: int = 5, factors: int = 8, rounds: int = 8) -> Suggestions:

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -63,6 +65,27 @@ def test_learned_suggestions_win_where_customers_differ_in_taste(spark, tmp_dir)
     assert hits["learned"][1] and hits["learned"][0] > 1.5 * hits["popular"][0]
 
 
+def test_best_new_products_equal_scoring_all_but_few_are_scored(monkeypatch):
+    rng, k, n = np.random.default_rng(7), 4, 3_000
+    tastes = rng.normal(size=(n, 6)) / np.arange(1, n + 1)[:, None]
+    wishes = rng.normal(size=(50, 6)).astype(np.float32)
+    own = [sorted(rng.choice(60, rng.integers(0, 30), replace=False) + 1) for _ in wishes]
+    scores = wishes.astype(float) @ tastes.T
+    for row, places in zip(scores, own):
+        row[np.array(places, int) - 1] = -np.inf
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(50), pa.int32()), pa.array(own, pa.list_(pa.int32())), pa.array(list(wishes), pa.list_(pa.float32())),
+         pa.array([[-np.inf] * k] * 50), pa.array([[0] * k] * 50, pa.list_(pa.int32()))], ["user", "own", "features", "scores", "places"])
+    monkeypatch.setattr(suggestions, "BLOCK", 100)
+    scored, partition = [], np.argpartition
+    monkeypatch.setattr(np, "argpartition", lambda values, *a, **o: scored.append(values.size) or partition(values, *a, **o))
+    for first in (1, 1_001):  # in two parts, the second of which starts from the best of the first
+        part = slice(first - 1, 1_000 if first == 1 else n)
+        batch, = suggestions.best_new_places([batch], first, np.arange(1, n + 1, dtype=np.int32)[part], tastes[part], k)
+    assert batch.column(4).to_pylist() == (np.argsort(-scores, axis=1)[:, :k] + 1).tolist()
+    assert sum(scored) < 0.2 * scores.size
+
+
 def test_no_suggestions_without_sales_or_earlier_invoices(spark, tmp_dir):
     once = [("a", 1, START, "p", "x", 1), (None, 2, START, "q", "x", 1), ("b", 3, None, "q", "x", 1)]
     for name, rows in [("none", []), ("once", once)]:
