@@ -44,7 +44,8 @@ MOST_FREQUENT = 1 << 19
 #: Members of one group that a task holds for visitors; visitors of a larger group go to several tasks.
 HOSTS = 512
 COUNT_WINDOW = 4_000_000
-FILTER_BITS = 1 << 22
+#: Bits of the filter that picks documents by id; several times the number of documents keeps it sharp.
+FILTER_BITS = 1 << 24
 MARKS = 4
 
 
@@ -128,7 +129,7 @@ def text_batches(batches: Iterator[pa.RecordBatch], words: int, wanted: bytes) -
     """Compressed texts, with their nodes, of the documents that the filter lets through."""
     bits, pack = np.frombuffer(wanted, np.uint8), zstandard.ZstdCompressor(level=3)
     for batch in batches:
-        bit = batch.column(0).fill_null(-1).to_numpy() % FILTER_BITS
+        bit = batch.column(0).to_numpy()
         chosen = pa.array(np.flatnonzero(bits[bit >> 3] >> (bit & 7) & 1))
         texts = batch.column(1).take(chosen).to_pylist()
         sets = [shingle_set(text, words) for text in texts]
@@ -142,10 +143,12 @@ def text_batches(batches: Iterator[pa.RecordBatch], words: int, wanted: bytes) -
 def packed_texts(rows: DataFrame, nodes: DataFrame, asked: DataFrame, words: int) -> DataFrame:
     """Compressed texts of the nodes in ``asked``, each from one of its documents.
 
-    The filter only saves work: what it lets through by chance finds no partner in later joins.
+    The filter only saves work: what it lets through by chance finds no partner in later joins. Ids are hashed
+    for it, as row numbers of different partitions have the same last bits.
     """
-    wanted = bitmap(nodes.join(asked, "node", "left_semi"), "doc_id", FILTER_BITS)
-    packed = rows.mapInArrow(lambda b: text_batches(b, words, wanted), "node long, packed binary")
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    wanted = bitmap(nodes.join(asked, "node", "left_semi").select(bit), "bit", FILTER_BITS)
+    packed = rows.select(bit, "t").mapInArrow(lambda b: text_batches(b, words, wanted), "node long, packed binary")
     return written(packed.groupBy("node").agg(F.first("packed").alias("packed")), "packed-texts")
 
 

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import glob
 import random
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import shingles, similar_texts
+from ledgerlens.llm.rows import written
 from tests.llm.conftest import sentence
 
 
@@ -103,6 +107,28 @@ def test_a_word_longer_than_a_piece_is_one_word():
     assert shingles.word_hashes(exact + b" v").tolist() == [*shingles.word_hashes(exact), *shingles.word_hashes(b"v")]
 
 
+def test_only_texts_that_are_asked_for_are_packed(spark):
+    # Row numbers of 40 partitions, which differ in their high bits only.
+    rows = spark.createDataFrame([(p << 33, f"text {p}".encode()) for p in range(40)], "doc_id long, t binary")
+    nodes = rows.select("doc_id", F.col("doc_id").alias("node"))
+    packed = similar_texts.packed_texts(rows, nodes, nodes.where(F.col("doc_id") == 3 << 33).select("node"), 5)
+    assert packed.count() == 1
+
+
+def test_written_rows_leave_no_shuffle_files(spark):
+    folders = [d.getPath() for d in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {f for d in folders for f in glob.glob(f"{d}/*/shuffle_*")}
+
+    before = files()
+    kept = written(spark.range(1_000).groupBy((F.col("id") % 7).alias("k")).count(), "counted")
+    deadline = time.monotonic() + 20  # Spark removes them in the background
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before and kept.count() == 7
+
+
 def test_groups_that_just_miss_each_other_write_few_pairs(spark, monkeypatch):
     sizes = []
     plain = similar_texts.written
