@@ -49,9 +49,17 @@ FILTER_BITS = 1 << 24
 MARKS = 4
 
 
+def common_places(size, percent: int):
+    """How many of their first shingles two linked sets share at least if the smaller one has ``size``; also for arrays.
+
+    Long texts that just quote the same sentence share one or two, so asking for more tells them apart early.
+    """
+    return np.minimum(1 + size // 64, np.maximum(1, -(-percent * size // 100)))
+
+
 def first_shingles(size: int, percent: int) -> int:
-    """How many of the first shingles of a set hold one that a linked set has among its own."""
-    return size - -(-percent * size // 100) + 1
+    """How many of the first shingles of a set hold those that a linked set has to share."""
+    return size - -(-percent * size // 100) + int(common_places(size, percent))
 
 
 def packed_point(counts: np.ndarray) -> bytes:
@@ -288,7 +296,10 @@ def distinct_rows(rows: np.ndarray) -> np.ndarray:
 
 
 def leaf_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
-    """Pairs of different groups that may link, in places no larger than a leaf, all at once."""
+    """Pairs of different groups that may link, in places no larger than a leaf, all at once.
+
+    Columns: number of the place, member, partner (or its group), size of the member.
+    """
     lefts, rights, bounds = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     for gap in range(1, LEAF):
         left = np.flatnonzero(members.key[:-gap] == members.key[gap:])
@@ -307,15 +318,15 @@ def leaf_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
     left, right = np.concatenate(lefts), np.concatenate(rights)
     if not closest:
         host, guest = (np.where(members.hosts(left, right), a, b) for a, b in ((left, right), (right, left)))
-        return distinct_rows(np.stack([members.key[left], members.node[guest], members.group[host]], 1))
+        return distinct_rows(np.stack([members.key[left], members.node[guest], members.group[host], members.size[guest]], 1))
     best = best_partners(left, right, np.concatenate(bounds))
-    return np.stack([members.key[left], members.node[left], members.node[right]], 1)[best]
+    return np.stack([members.key[left], members.node[left], members.node[right], members.size[left]], 1)[best]
 
 
 def tree_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
     """The same for one larger place, with a tree over its members."""
     sides = [members.part(members.side != 1), members.part(members.side != 0)]
-    found = [np.empty((0, 3), np.int64)]
+    found = [np.empty((0, 4), np.int64)]
     # Guests look for hosts, so members of two different blocks have to ask each other.
     both = not closest and (members.side != 2).any()
     for asking, held in (sides, sides[::-1])[:1 + both]:
@@ -332,7 +343,8 @@ def tree_pairs(members: Members, percent: int, closest: bool) -> np.ndarray:
             if not closest:
                 larger = (held.weight[near] > weight) | (held.weight[near] == weight) & (held.group[near] > group)
                 partners = np.unique(held.group[near[larger]])
-            found.append(np.stack([np.full(len(partners), members.key[0]), np.full(len(partners), node), partners], 1))
+            found.append(np.stack([np.full(len(partners), value) for value in (members.key[0], node)]
+                                  + [partners, np.full(len(partners), size)], 1))
     return np.concatenate(found)
 
 
@@ -340,7 +352,8 @@ def search_batches(batches: Iterator[pa.RecordBatch], percent: int, closest: boo
     """Pairs that may link in places that come one after the other, over the ends of batches.
 
     ``closest`` takes for each member only the partner in another group with the largest bound. Otherwise the
-    result is each member (a) with every larger group (b) in which it may have a link.
+    result is each member (a) with every larger group (b) in which it may have a link. ``needed`` is the number of
+    places in which such a pair meets at least if it links.
     """
     def searched(members: Members, places: np.ndarray) -> pa.RecordBatch:
         counts = np.bincount(members.key)
@@ -348,9 +361,11 @@ def search_batches(batches: Iterator[pa.RecordBatch], percent: int, closest: boo
         pairs = np.concatenate([leaf_pairs(members.part(counts[members.key] <= LEAF), percent, closest)] + [
             tree_pairs(members.part(slice(starts[k], starts[k] + counts[k])), percent, closest)
             for k in np.flatnonzero(counts > LEAF)])
-        ends = np.sort(pairs[:, 1:], axis=1) if closest else pairs[:, 1:]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(places[starts[pairs[:, 0]]]), pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["place", "a", "b"])
+        ends = np.sort(pairs[:, 1:3], axis=1) if closest else pairs[:, 1:3]
+        # The partner may be smaller, but no smaller than a linked set can be.
+        needed = common_places(-(-percent * pairs[:, 3] // 100), percent)
+        return pa.RecordBatch.from_arrays([pa.array(places[starts[pairs[:, 0]]]), pa.array(ends[:, 0]), pa.array(ends[:, 1]),
+                                           pa.array(needed)], ["place", "a", "b", "needed"])
 
     rest = None
     for batch in batches:
@@ -394,15 +409,45 @@ def candidate_pairs(meetings: DataFrame, nodes: DataFrame, groups: DataFrame, pe
     ordered = (rows.select(*key, "side", "node", "component", "weight").join(nodes.select("node", "n_shingles", "point"), "node")
                .select(*key, "side", "node", "component", "weight", "n_shingles", "point")
                .repartition(*key).sortWithinPartitions(*key))
-    return written(ordered.mapInArrow(lambda b: search_batches(b, percent, closest), "place long, a long, b long"),
-                   "candidate-pairs")
+    return written(ordered.mapInArrow(lambda b: search_batches(b, percent, closest),
+                                      "place long, a long, b long, needed long"), "candidate-pairs")
+
+
+def met_often(candidates: DataFrame) -> DataFrame:
+    """The pairs (a, b) that meet in as many places as linked ones do."""
+    return (candidates.groupBy("a", "b").agg(F.count(F.lit(1)).alias("places"), F.min("needed").alias("needed"))
+            .where("places >= needed").select("a", "b"))
 
 
 # ---- The join --------------------------------------------------------------------------------
 
-def groups_of(links: DataFrame) -> DataFrame:
-    """Nodes that are linked to others, each with the smallest node of its group."""
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+def shortened_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of each batch as one from every node to the smallest one that it reaches by them."""
+    for batch in batches:
+        least: dict[int, int] = {}
+
+        def end(node: int) -> int:
+            while (near := least.get(node, node)) != node:
+                least[node] = least.get(near, near)
+                node = near
+            return node
+
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            low, high = sorted((end(a), end(b)))
+            least[high] = low
+        nodes = list(least)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([end(n) for n in nodes], pa.int64())], ["src", "dst"])
+
+
+def groups_of(links: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Nodes that are linked to others, each with the smallest node of its group.
+
+    ``groups`` is the result for earlier links, which then need not be followed again. Links are shortened
+    within tasks first, so that fewer rounds over the cluster remain.
+    """
+    if groups is not None:
+        links = links.select("a", "b").unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    edges = links.select("a", "b").mapInArrow(shortened_links, "src long, dst long")
     return written(connected_components(edges).withColumnRenamed("id", "node"), "text-groups")
 
 
@@ -433,8 +478,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
     near = (near.join(sizes, "a").join(sizes.toDF("b", "n_b"), "b")
             .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b")).select("a", "b"))
-    links = verified_links(rows, nodes, written(near, "near-pairs"), words, percent)
-    groups = groups_of(links)
+    groups = groups_of(verified_links(rows, nodes, written(near, "near-pairs"), words, percent))
 
     counted = (texts.mapInArrow(lambda b: frequent_batches(b, words), "shingle long, n long").groupBy("shingle")
                .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas())
@@ -450,22 +494,23 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                        .withColumn("most", F.max("component").over(same_place)).where("least <> most")
                        .groupBy("place", "node").agg(F.lit(1)).select("place", "node"), "meetings")
 
-    # Each node is first tried with its likeliest partner, which joins most groups; where different groups then
-    # still meet and may link, the members of the smaller one visit the larger one.
-    tested = None
-    for _ in range(2):
-        found_here = candidate_pairs(meetings, nodes, groups, percent, closest=True)
-        meetings = meetings.join(found_here.select("place").distinct(), "place", "left_semi")
-        pairs = found_here.select("a", "b").distinct()
-        pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "untested-pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
+    # Each node is first tried with its likeliest partner, which joins most groups, and then members of groups that
+    # are still apart once more. Where different groups meet after that and may link, the members of the smaller one
+    # visit the larger one.
+    found_here = candidate_pairs(meetings, nodes, groups, percent, closest=True)
+    meetings = meetings.join(found_here.select("place").distinct(), "place", "left_semi")
+    tested = written(met_often(found_here), "untested-pairs")
+    if not tested.isEmpty():
+        groups = groups_of(verified_links(rows, nodes, tested, words, percent), groups)
+        apart = candidate_pairs(meetings.join(groups.select("node"), "node", "left_semi"), nodes, groups, percent, closest=True)
+        pairs = written(met_often(apart).join(tested, ["a", "b"], "left_anti"), "untested-pairs")
         if not pairs.isEmpty():
-            links = links.unionByName(verified_links(rows, nodes, pairs, words, percent))
-            groups = groups_of(links)
-    visits = candidate_pairs(meetings, nodes, groups, percent, closest=False).select(
-        F.col("a").alias("node"), F.col("b").alias("host")).distinct()
-    links = links.unionByName(visited_links(rows, nodes, groups, visits, words, percent))
-    groups = groups_of(links)
+            groups = groups_of(verified_links(rows, nodes, pairs, words, percent), groups)
+    visits = written(met_often(candidate_pairs(meetings, nodes, groups, percent, closest=False)).toDF("node", "host"), "guests")
+    if not visits.isEmpty():
+        links = visited_links(rows, nodes, groups, visits, words, percent)
+        if not links.isEmpty():
+            groups = groups_of(links, groups)
 
     grouped = found.select("doc_id", "node", "n_shingles").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

@@ -154,6 +154,34 @@ def test_groups_that_just_miss_each_other_write_few_pairs(spark, monkeypatch):
     assert max(n for label, n in sizes if label in ("visits", "links", "untested-pairs")) <= 4 * len(texts)
 
 
+def test_long_texts_that_share_a_sentence_are_not_compared(spark, monkeypatch):
+    sizes = {}
+    plain = similar_texts.written
+
+    def counted(df, label):
+        out = plain(df, label)
+        sizes[label] = out.count()
+        return out
+
+    monkeypatch.setattr(similar_texts, "written", counted)
+    rng = random.Random(6)
+    # Words made up for the test; so many that count vectors of unrelated texts lie close together.
+    texts = {i: " ".join(f"w{rng.randrange(10**6)}" for _ in range(6_000)) + " a sentence that all of them quote" for i in range(12)}
+    texts[12] = texts[3].replace(" w", " changed w", 1)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_texts.similar_texts(docs).collect()}
+    assert found == {i: 3 if i == 12 else i for i in texts}
+    assert sizes["untested-pairs"] == 0 and sizes.get("visits", 0) == 0
+
+
+def test_links_in_several_batches_form_groups(spark):
+    chain = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (103, 102), (102, 101)]
+    random.Random(2).shuffle(chain)
+    links = [spark.createDataFrame(part, "a long, b long").repartition(5) for part in (chain[:40], chain[40:])]
+    found = similar_texts.groups_of(links[1], similar_texts.groups_of(links[0])).collect()
+    assert {r.node: r.component for r in found} == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 104)}
+
+
 def test_long_words_made_to_collide_differ():
     # Thue-Morse words: sums of powers modulo a power of two agree for them, whatever the base.
     a, b = b"a", b"b"
