@@ -16,11 +16,13 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate
+from functools import cached_property, lru_cache
+from itertools import accumulate, chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,9 @@ DICTIONARY_WORDS = 3_000_000
 DICTIONARY_CHARS = 24
 #: Words that a task remembers besides.
 REMEMBERED = 200_000
+#: Bytes of texts whose new words a task encodes together.
+TOGETHER = 2_000_000
+SIDE_BY_SIDE = 2_000
 
 
 class Model:
@@ -128,6 +133,70 @@ class Model:
             cuts.append(after[cuts[-1]])
         return cuts
 
+    @cached_property
+    def joins(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For merging many words at once: the piece of each single character, the pairs of pieces that
+        make up a piece (ascending), what each pair makes, and the rank of each piece by score.
+
+        Ids of bytes stand for no characters here, so -1 means that a character has no piece.
+        """
+        single = np.full(0x110000, -1, np.int32)
+        made = {}
+        for piece, (i, _) in self.pieces.items():
+            if len(piece) == 1:
+                single[ord(piece)] = i
+            for k in range(1, len(piece)):
+                left, right = self.pieces.get(piece[:k]), self.pieces.get(piece[k:])
+                if left and right:
+                    made[left[0] * len(self.names) + right[0]] = i
+        pairs = np.array(sorted(made), np.int64)
+        ranks = np.full(len(self.names) + 1, -1, np.int32)  # the last one is that of no piece
+        ids, scores = (np.array([p[k] for p in self.pieces.values()]) for k in (0, 1))
+        ranks[ids] = np.unique(scores, return_inverse=True)[1]
+        return single, pairs, np.array([made[p] for p in pairs.tolist()], np.int64), ranks
+
+    def merged_ids(self, words: list[str]) -> list[list[int]]:
+        """Piece ids by the rule of ``merged`` for many words, whose merges go on side by side."""
+        single, pairs, made, ranks = self.joins
+        none, width = len(self.names), max(map(len, words), default=0)
+        if width < 2 or not len(pairs):
+            return [self.ids(word, self.cut(word)) for word in words]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        inside = np.arange(width) < sizes[:, None]
+        parts = np.where(inside, single[np.array(words, f"U{width}").view(np.uint32).reshape(-1, width)], -1).astype(np.int64)
+        plain = ((parts >= 0) == inside).all(1)  # words with other characters go one by one
+        parts = np.pad(parts, ((0, 0), (0, 1)), constant_values=-1)
+
+        def union(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            wanted = left * none + right
+            at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+            return np.where((left >= 0) & (right >= 0) & (pairs[at] == wanted), made[at], none)
+
+        unions = union(parts[:, :-1], parts[:, 1:])
+        order = ranks[unions]
+        after = np.tile(np.arange(1, width + 2), (len(words), 1))
+        before = after - 2
+        rows = np.flatnonzero(plain)
+        while len(rows):
+            start = order[rows].argmax(1)  # the first one of equals
+            more = order[rows, start] >= 0
+            rows, start = rows[more], start[more]
+            gone = after[rows, start]
+            stop = after[rows, gone]
+            parts[rows, start], parts[rows, gone], order[rows, gone] = unions[rows, start], -1, -1
+            after[rows, start] = stop
+            before[rows, np.minimum(stop, width)] = start
+            for left, right in ((start, stop), (before[rows, start], start)):
+                known = left >= 0
+                row, left, right = rows[known], left[known], np.minimum(right[known], width)
+                unions[row, left] = union(parts[row, left], parts[row, right])
+                order[row, left] = ranks[unions[row, left]]
+        found = parts >= 0
+        ends = np.cumsum(found.sum(1)).tolist()
+        ids = parts[found].tolist()
+        return [ids[start:stop] if whole else self.ids(word, self.cut(word))
+                for word, whole, start, stop in zip(words, plain.tolist(), [0, *ends], ends)]
+
     def ids(self, word: str, cuts: list[int]) -> list[int]:
         """Ids of the pieces between the cuts; a character without a piece becomes its bytes."""
         out = []
@@ -266,24 +335,34 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known = {r["word"]: model.ids(r["word"], r["cuts"]) for r in encoded_words(frequent, content).collect()}
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, rare = model_of(content), {}
-
-        def ids_of(word: str) -> list[int]:
-            ids = rare.get(word)
-            if ids is None:
-                ids = own.ids(word, own.cut(word))
-                if len(rare) < REMEMBERED and len(word) <= DICTIONARY_CHARS:
-                    rare[word] = ids
-            return ids
+        own, ids = model_of(content), dict(known)
+
+        def encoded(texts: list[bytes]) -> Iterator[pa.Array]:
+            nonlocal ids
+            texts = [own.words(text.decode("utf-8", "replace")) for text in texts]
+            new = {word for words in texts for word in words if word not in ids}
+            # Words of about one length together, as many as fit a processor's cache.
+            short = sorted((word for word in new if len(word) <= DICTIONARY_CHARS and not own.unigram), key=len)
+            for k in range(0, len(short), SIDE_BY_SIDE):
+                ids.update(zip(short[k:k + SIDE_BY_SIDE], own.merged_ids(short[k:k + SIDE_BY_SIDE])))
+            rest = new.difference(short)
+            ids.update((word, own.ids(word, own.cut(word))) for word in rest)
+            for words in texts:
+                yield pa.array(list(chain.from_iterable(map(ids.__getitem__, words))), pa.int32())
+            for word in rest:
+                if len(word) > DICTIONARY_CHARS:
+                    del ids[word]
+            if len(ids) > len(known) + REMEMBERED:
+                ids = dict(known)
 
         for batch in batches:
-            values, ends = [pa.array([], pa.int32())], [0]
-            for text in batch.column(1).to_pylist():
-                ids = []
-                for word in own.words(text.decode("utf-8", "replace")):
-                    ids += known.get(word) or ids_of(word)
-                values.append(pa.array(ids, pa.int32()))
-                ends.append(ends[-1] + len(ids))
+            texts = batch.column(1)
+            group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TOGETHER
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+            values = [pa.array([], pa.int32())]
+            for start, stop in zip(cuts, cuts[1:]):
+                values += encoded(texts.slice(start, stop - start).to_pylist())
+            ends = np.cumsum([len(v) for v in values])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(values))],
                 ["doc_id", "piece_ids"])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import tempfile
 
 import pytest
@@ -38,6 +39,13 @@ def test_fold_equals_the_rule_for_single_words(spark, unigram_model):
         assert {r.word: r.cuts for r in pieces.encoded_words(frame, content).collect()} == {w: model.cut(w) for w in words}
 
 
+def test_words_encoded_side_by_side_equal_single_ones():
+    model, rng = pieces.model_of(pieces.read_model()), random.Random(5)
+    words = ["".join(rng.choices("abehinorst▁é漢\0.,(=07", k=rng.randint(1, 24))) for _ in range(3_000)]
+    assert model.merged_ids(words) == [model.ids(word, model.cut(word)) for word in words]
+    assert model.merged_ids([]) == [] and model.merged_ids(["a"]) == [model.ids("a", [0, 1])]
+
+
 def test_viterbi_path_scores_as_well_as_the_library(spark, unigram_model):
     path = tempfile.mkdtemp(prefix="pieces-") + "/unigram.model"
     with open(path, "wb") as out:
