@@ -14,10 +14,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +42,7 @@ REMEMBERED = 200_000
 #: Bytes of texts whose new words a task encodes together.
 TOGETHER = 2_000_000
 SIDE_BY_SIDE = 2_000
+ID_BYTES = 4
 
 
 class Model:
@@ -223,6 +225,11 @@ def read_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as 32-bit numbers, which take a fraction of a list's memory and are joined without unpacking."""
+    return array("i", ids).tobytes()
+
+
 @lru_cache(maxsize=2)
 def model_of(content: bytes) -> Model:
     return Model(content)
@@ -234,13 +241,13 @@ def frequent_words(texts: DataFrame, content: bytes, most: int = DICTIONARY_WORD
         words, counts = model_of(content).words, Counter()
 
         def counted() -> pa.RecordBatch:
-            rows = [(w, n) for w, n in counts.items() if 1 < len(w) <= DICTIONARY_CHARS]
-            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
-                                               pa.array([r[1] for r in rows], pa.int64())], ["word", "n"])
+            found = [word for word in counts if 1 < len(word) <= DICTIONARY_CHARS]
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.string()),
+                                               pa.array(map(counts.__getitem__, found), pa.int64())], ["word", "n"])
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(words(text.decode("utf-8", "replace")))
+            for text in batch.column(0):
+                counts.update(words(text.as_py().decode("utf-8", "replace")))
                 if len(counts) > REMEMBERED:
                     yield counted()
                     counts.clear()
@@ -255,8 +262,10 @@ def frequent_words(texts: DataFrame, content: bytes, most: int = DICTIONARY_WORD
 def lattice(words: DataFrame, content: bytes) -> DataFrame:
     """Per word the edges of its lattice: every substring that is a piece, with its score."""
     model = model_of(content)
-    table = words.sparkSession.createDataFrame(
-        [(piece, float(score)) for piece, (_, score) in model.pieces.items()], "piece string, score double")
+    # An Arrow table needs no Python on the executors.
+    table = words.sparkSession.createDataFrame(pa.table({
+        "piece": pa.array(model.pieces, pa.string()),
+        "score": pa.array([score for _, score in model.pieces.values()], pa.float64())}))
     size = F.length("word")
     starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
     last = F.least(size, F.col("start") + model.longest)
@@ -319,6 +328,44 @@ def encoded_words(words: DataFrame, content: bytes) -> DataFrame:
     return edges.select("word", merge_cuts().alias("cuts"))
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], content: bytes,
+                    ids: dict[str, bytes]) -> Iterator[pa.RecordBatch]:
+    """Ids and UTF-8 texts with the texts encoded. ``ids`` has the packed ids of known words, and gets
+    those of new ones until they are too many."""
+    own, remembered = model_of(content), []
+
+    def encoded(texts: list[bytes]) -> list[bytes]:
+        texts = [own.words(text.decode("utf-8", "replace")) for text in texts]
+        new = {word for words in texts for word in words if word not in ids}
+        # Words of about one length together, as many as fit a processor's cache.
+        short = sorted((word for word in new if len(word) <= DICTIONARY_CHARS and not own.unigram), key=len)
+        for k in range(0, len(short), SIDE_BY_SIDE):
+            ids.update(zip(short[k:k + SIDE_BY_SIDE], map(packed, own.merged_ids(short[k:k + SIDE_BY_SIDE]))))
+        ids.update((word, packed(own.ids(word, own.cut(word)))) for word in new.difference(short))
+        out = [b"".join(map(ids.__getitem__, words)) for words in texts]
+        remembered.extend(word for word in new if len(word) <= DICTIONARY_CHARS)
+        forgotten = [word for word in new if len(word) > DICTIONARY_CHARS]
+        if len(remembered) > REMEMBERED:
+            forgotten += remembered
+            remembered.clear()
+        for word in forgotten:
+            del ids[word]
+        return out
+
+    for batch in batches:
+        texts = batch.column(1)
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TOGETHER
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        # Each group goes on at once, so a task never holds the ids of a whole batch.
+        for start, stop in zip(cuts, cuts[1:]):
+            values = encoded(texts.slice(start, stop - start).to_pylist())
+            ends = np.cumsum([0, *map(len, values)]) // ID_BYTES
+            flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(values))])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(start, stop - start), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
+                ["doc_id", "piece_ids"])
+
+
 def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_file: str | None = None,
                   dictionary_words: int = DICTIONARY_WORDS) -> DataFrame:
     """One row per document with its piece ids, those that the model's own encoder gives.
@@ -332,42 +379,9 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), utf8(text_col).alias("t"))
     frequent = written(frequent_words(rows, content, dictionary_words), "frequent-words")
     model = model_of(content)
-    known = {r["word"]: model.ids(r["word"], r["cuts"]) for r in encoded_words(frequent, content).collect()}
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, ids = model_of(content), dict(known)
-
-        def encoded(texts: list[bytes]) -> Iterator[pa.Array]:
-            nonlocal ids
-            texts = [own.words(text.decode("utf-8", "replace")) for text in texts]
-            new = {word for words in texts for word in words if word not in ids}
-            # Words of about one length together, as many as fit a processor's cache.
-            short = sorted((word for word in new if len(word) <= DICTIONARY_CHARS and not own.unigram), key=len)
-            for k in range(0, len(short), SIDE_BY_SIDE):
-                ids.update(zip(short[k:k + SIDE_BY_SIDE], own.merged_ids(short[k:k + SIDE_BY_SIDE])))
-            rest = new.difference(short)
-            ids.update((word, own.ids(word, own.cut(word))) for word in rest)
-            for words in texts:
-                yield pa.array(list(chain.from_iterable(map(ids.__getitem__, words))), pa.int32())
-            for word in rest:
-                if len(word) > DICTIONARY_CHARS:
-                    del ids[word]
-            if len(ids) > len(known) + REMEMBERED:
-                ids = dict(known)
-
-        for batch in batches:
-            texts = batch.column(1)
-            group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TOGETHER
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
-            values = [pa.array([], pa.int32())]
-            for start, stop in zip(cuts, cuts[1:]):
-                values += encoded(texts.slice(start, stop - start).to_pylist())
-            ends = np.cumsum([len(v) for v in values])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(values))],
-                ["doc_id", "piece_ids"])
+    known = {r["word"]: packed(model.ids(r["word"], r["cuts"])) for r in encoded_words(frequent, content).collect()}
 
-    return rows.mapInArrow(encode_batches, "doc_id long, piece_ids array<int>")
+    return rows.mapInArrow(lambda batches: encoded_batches(batches, content, known), "doc_id long, piece_ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, ids_col: str = "piece_ids", model_file: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import tempfile
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as protocol
@@ -46,6 +47,22 @@ def test_words_encoded_side_by_side_equal_single_ones():
     assert model.merged_ids([]) == [] and model.merged_ids(["a"]) == [model.ids("a", [0, 1])]
 
 
+def test_tasks_pass_ids_on_in_parts_and_forget_rare_words(monkeypatch):
+    monkeypatch.setattr(pieces, "TOGETHER", 1_000)
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    content, rng = pieces.read_model(), random.Random(7)
+    own = sentencepiece.SentencePieceProcessor(model_proto=content)
+    texts = ["", *(" ".join("".join(rng.choices("aeinrst漢", k=rng.randint(1, 30))) for _ in range(20)) for _ in range(60)), ""]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "t": pa.array([t.encode() for t in texts])})
+    known = {"▁the": pieces.packed(own.encode("the"))}
+    rows = []
+    for part in pieces.encoded_batches(iter([batch, batch.slice(0, 0), batch]), content, known):
+        assert sum(len(texts[i].encode()) for i in part["doc_id"].to_pylist()) < 2_000
+        assert len(known) <= 51
+        rows += part.to_pylist()
+    assert [(r["doc_id"], r["piece_ids"]) for r in rows] == [(i, own.encode(t)) for i, t in enumerate(texts)] * 2
+
+
 def test_viterbi_path_scores_as_well_as_the_library(spark, unigram_model):
     path = tempfile.mkdtemp(prefix="pieces-") + "/unigram.model"
     with open(path, "wb") as out:
