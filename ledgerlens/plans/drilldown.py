sales_drilldown: add lines up per brand and customer before making subtotals

Symptom: on 20.2 million sales lines the first stage spilled 8,710 MB of memory (342 MB on disk) and took most of the time.
Evidence: every line was repeated for each of the four levels before it was added up, so a task held 505 MB of groups and the job shuffled 59.4 million rows.
Fix: lines are added up once per brand and customer. A customer counts in the first of their brands within each larger group, so subtotals are sums over the few brand totals.
Effect: at 1 GB of input CPU 633 -> 364 s, shuffle 1.34 -> 1.75 GB, spill 0.86 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 2988 -> 1151 s, shuffle 7.32 -> 10.77 GB, spill 6.04 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 72 -> 16 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 656 -> 330 s, shuffle 1.35 -> 1.75 GB, spill 0.85 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 52 -> 10 s, peak JVM execution memory of a task 953 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact
@@ -14,23 +14,37 @@ LEVELS = {"category": "Category", "sub_category": "SubCategory", "brand": "Brand
 def sales_drilldown(tx: DataFrame) -> DataFrame:
     """Units, revenue and customers of every group on four levels, from all sales (0) to single brands (3).
 
-    Lines are first added up per group and customer, on all levels in one pass, so that customers can be counted
-    without a set of them: a group with most of all lines is spread over its customers. A column that a
-    level doesn't group by is NULL; ``level`` tells that from lines without a value. A table without rows has no groups.
+    Lines are first added up per brand and customer, so a customer with most of all lines is left with one row per
+    brand. A customer counts in the first of their brands within each larger group; subtotals are then sums over
+    brands, and no line is repeated for each level. A column that a level doesn't group by is NULL; ``level`` tells
+    that from lines without a value. A table without rows has no groups.
     Columns: level, category, sub_category, brand, units, revenue, customers.
     """
     names = list(LEVELS)
     lines = tx.select(*[F.col(c).alias(n) for n, c in LEVELS.items()], F.col("CustomerId").alias("customer"),
                       F.col("Quantity").cast("bigint").alias("units"), exact(F.col("TransactionAmount")).alias("revenue"))
-    sets = [[*map(F.col, names[:level]), F.col("customer")] for level in range(len(names) + 1)]
+    sums = [F.sum(c).alias(c) for c in ("units", "revenue")]
+    per_customer = lines.groupBy(*names, "customer").agg(*sums)
+
+    # Whether a row is its customer's first of all, first in the category, first in the subcategory, and in the brand.
+    in_order = Window.partitionBy("customer").orderBy(*names[:-1])
+    first = [F.row_number().over(in_order) == 1]
+    for name in names[:-1]:
+        first.append(first[-1] | ~F.col(name).eqNullSafe(F.lag(name).over(in_order)))
+    first.append(F.lit(True))
+    marked = per_customer.select("*", *[is_first.alias(f"first_{i}") for i, is_first in enumerate(first)])
+    brands = marked.groupBy(*names).agg(*sums, *[
+        F.count(F.when(F.col(f"first_{i}"), F.col("customer"))).alias(f"customers_{i}") for i in range(len(first))])
+
     level = F.lit(len(names))
     for name in names:
         level = level - F.grouping(name)
-    per_customer = lines.groupingSets(sets, *names, "customer").agg(
-        level.cast("int").alias("level"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-    return per_customer.groupBy("level", *names).agg(
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
-        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"), F.count("customer").alias("customers"))
+    level = level.cast("int")
+    customers = F.array(*[F.sum(f"customers_{i}") for i in range(len(first))])
+    return brands.rollup(*names).agg(
+        level.alias("level"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.get(customers, level).alias("customers")).select("level", *names, "units", "revenue", "customers")
 
 
 SALES_DRILLDOWN_SQL = """
