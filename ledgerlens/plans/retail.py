consolidate_transactions: read the merged export back once, in the order of its parts

Symptom: the job read four times as many rows as the sales table holds: the table twice, and then the merged CSV twice.
Evidence: on 2.0 million lines 8.08 million rows were read. The merged files were parsed once only to find date ranges for a sort, though they are already written in date order.
Fix: each part file goes to the task with its number, so the files are parsed once. Rows are still sorted by date within a part; reading a folder in any other order still works as before.
Effect: at 1 GB of input CPU 521 -> 654 s, shuffle 4.19 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 4.15 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2539 -> 2431 s, shuffle 25.23 -> 25.36 GB, spill 0.00 -> 0.00 GB, read 43.57 -> 25.01 GB, longest task 20 -> 35 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 559 -> 501 s, shuffle 4.18 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -713,16 +713,28 @@ def reduce_union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
-    """Read a consolidated export back with the transaction schema, in the order of its dates."""
+def read_consolidated(spark: SparkSession, path: str, by_parts: bool = False) -> DataFrame:
+    """Read a consolidated export back with the transaction schema, in the order of its dates.
+
+    A sort by date first reads all files once more to divide the dates among tasks, unless the rows are only summed up.
+    ``by_parts`` spares that: each part file goes to a task of its own, in the order of the parts. It suits only folders
+    that hold what ``consolidate_transactions`` wrote and nothing else.
+    """
     rows = spark.read.schema(TX_SCHEMA).options(**EXPORT_CSV_OPTIONS, **READ_NULL).csv(path)
-    return rows.orderBy(F.col("InvoiceDate").asc_nulls_first())
+    by_date = F.col("InvoiceDate").asc_nulls_first()
+    if not by_parts:
+        return rows.orderBy(by_date)
+    # Part files are named part-<number>-..., numbered in the order of the rows.
+    last = max(int(name.rpartition("/")[2].split("-")[1]) for name in rows.inputFiles())
+    part = F.substring(F.substring_index("_metadata.file_name", "-", 2), len("part-") + 1, 10).cast("int")
+    placed = rows.select("*", part.alias("part")).repartitionById(last + 1, "part")
+    return placed.drop("part").sortWithinPartitions(by_date)
 
 
 def consolidate_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "consolidated")
     consolidate_transactions([_tx(spark, data_dir)], out)
-    return read_consolidated(spark, out)
+    return read_consolidated(spark, out, by_parts=True)
 
 
 CONSOLIDATE_TRANSACTIONS_SQL = """

@@ -111,6 +111,31 @@ def test_consolidated_export_round_trips(spark, odd, tmp_dir):
     assert back.count() == tx.count() + 5
 
 
+def test_merged_export_comes_back_in_date_order_from_one_reading(spark, odd, tmp_dir, monkeypatch):
+    # Several files for each part, so that numbers of parts and files differ.
+    monkeypatch.setitem(retail.EXPORT_CSV_OPTIONS, "maxRecordsPerFile", "3000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tx = spark.read.parquet(f"{odd}/retail_tx.parquet")
+        retail.consolidate_transactions([tx.union(tx.limit(50))], f"{tmp_dir}/export")
+        retail.consolidate_transactions([tx.limit(0)], f"{tmp_dir}/none")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    back = retail.read_consolidated(spark, f"{tmp_dir}/export", by_parts=True)
+    assert len(back.inputFiles()) > 4
+    dates = [r.InvoiceDate for r in back.select("InvoiceDate").collect()]
+    assert dates == sorted(dates, key=lambda d: (d is not None, d))
+    assert None in dates
+    assert back.exceptAll(tx.union(tx.limit(50))).count() == 0
+    assert back.count() == tx.count() + 50
+    assert retail.read_consolidated(spark, f"{tmp_dir}/none", by_parts=True).collect() == []
+
+
+def test_consolidation_does_not_look_for_date_ranges_twice(spark, sf001):
+    plan = retail.consolidate_transactions_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+
+
 def test_approx_distinct_customers_within_five_percent(spark, sf001):
     tx = spark.read.parquet(f"{sf001}/retail_tx.parquet")
     est = retail.approx_distinct_customers_by_month(tx)
